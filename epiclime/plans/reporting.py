@@ -212,3 +212,135 @@ def dashboard_country_options_job(spark: SparkSession, warehouse: str) -> DataFr
 
 def dashboard_page_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return dashboard_page(spark, wh.gazetteer(spark, warehouse), wh.result_log(spark, warehouse))
+
+
+# Reference SQL ---------------------------------------------------------------
+# The same reports written for DuckDB over the tables registered as views under
+# their names. Tests run both and compare rows. Rounded values are computed on
+# decimals so that halves round away from zero as they do in Spark.
+
+_ORDER = "ingested_at DESC, country ASC NULLS FIRST, season ASC NULLS FIRST, disease ASC NULLS FIRST, doc_id ASC NULLS FIRST"
+_LOG = (
+    "doc_id, country, season, disease, avg_infection_rate, avg_temperature, avg_feels_like, avg_humidity, "
+    "avg_wind_speed, avg_pressure, avg_cloudiness, humidity_level, weather_stress_index, ingested_at"
+)
+_PAGE = f"(SELECT {_LOG} FROM seasonal_log ORDER BY {_ORDER} LIMIT 500)"
+
+
+def _finite(c: str) -> str:
+    return f"CASE WHEN isfinite(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) ELSE 0.0 END"
+
+
+def _round(c: str, d: int) -> str:
+    return f"CAST(round(CAST({_finite(c)} AS DECIMAL(38,10)), {d}) AS DOUBLE)"
+
+
+def _newest(field: str) -> str:
+    return (
+        f"(SELECT lower(trim({field})) FROM seasonal_log WHERE {field} IS NOT NULL "
+        f"ORDER BY {_ORDER} LIMIT 1)"
+    )
+
+
+RESULT_LOG_SCAN_SQL = f"SELECT {_LOG} FROM seasonal_log"
+
+LATEST_RESULTS_SQL = f"SELECT {_LOG} FROM seasonal_log ORDER BY {_ORDER} LIMIT 500"
+
+LATEST_RESULTS_FOR_COUNTRY_SQL = (
+    f"SELECT {_LOG} FROM seasonal_log WHERE lower(country) = {_newest('country')} ORDER BY {_ORDER} LIMIT 500"
+)
+
+RESULTS_BY_COUNTRY_SQL = f"SELECT {_LOG} FROM seasonal_log WHERE lower(country) = {_newest('country')} ORDER BY {_ORDER}"
+
+RESULTS_BY_SEASON_SQL = f"SELECT {_LOG} FROM seasonal_log WHERE lower(season) = 'winter' ORDER BY {_ORDER}"
+
+RESULTS_BY_DISEASE_SQL = f"SELECT {_LOG} FROM seasonal_log WHERE lower(disease) = {_newest('disease')} ORDER BY {_ORDER}"
+
+RESULTS_PATTERN_LOOKUP_SQL = (
+    f"SELECT {_LOG} FROM seasonal_log WHERE regexp_full_match(season, '(?i)(?:(WINTER|spr.*))') ORDER BY {_ORDER}"
+)
+
+COUNTRY_MAP_SUMMARY_SQL = (
+    "SELECT country, avg(avg_infection_rate) AS avg_infection_rate, "
+    "avg(CAST(weather_stress_index AS DOUBLE)) AS avg_stress_index "
+    "FROM seasonal_log GROUP BY country ORDER BY country NULLS FIRST"
+)
+
+COUNTRY_LIST_SQL = "SELECT DISTINCT country FROM seasonal_log WHERE country IS NOT NULL AND country <> '' ORDER BY country"
+
+
+def _kpis(source: str) -> str:
+    return (
+        "SELECT CAST(count(*) AS BIGINT) AS total, "
+        f"coalesce(avg({_finite('avg_infection_rate')}), 0.0) AS avg_infection_rate, "
+        f"coalesce(avg({_finite('avg_temperature')}), 0.0) AS avg_temperature, "
+        f"coalesce(avg({_finite('avg_humidity')}), 0.0) AS avg_humidity, "
+        f"coalesce(avg({_finite('weather_stress_index')}), 0.0) AS avg_stress "
+        f"FROM {source}"
+    )
+
+
+def _ranking(source: str, key: str) -> str:
+    return (
+        f"SELECT CASE WHEN {key} IS NULL OR {key} = '' THEN 'unknown' ELSE {key} END AS name, "
+        f"avg({_finite('avg_infection_rate')}) AS avg_infection_rate FROM {source} GROUP BY 1 "
+        "ORDER BY avg_infection_rate DESC, name ASC"
+    )
+
+
+def _counts(source: str, key: str) -> str:
+    return (
+        f"SELECT CASE WHEN {key} IS NULL OR {key} = '' THEN 'Unknown' ELSE {key} END AS name, "
+        f"CAST(count(*) AS BIGINT) AS value FROM {source} GROUP BY 1"
+    )
+
+
+def _points(source: str) -> str:
+    label = "concat_ws('-', coalesce(country, 'null'), coalesce(season, 'null'), coalesce(disease, 'null'))"
+    return (
+        f"SELECT doc_id, {label} AS label, {_finite('avg_temperature')} AS temperature, "
+        f"{_finite('avg_infection_rate')} AS infection, {_finite('weather_stress_index')} AS stress FROM {source}"
+    )
+
+
+def _table(source: str) -> str:
+    return (
+        f"SELECT doc_id, country, season, disease, {_round('avg_infection_rate', 3)} AS avg_infection_rate, "
+        f"{_round('avg_temperature', 2)} AS avg_temperature, {_round('avg_feels_like', 2)} AS avg_feels_like, "
+        f"{_round('avg_humidity', 0)} AS avg_humidity, {_round('avg_wind_speed', 2)} AS avg_wind_speed, "
+        f"{_round('avg_pressure', 0)} AS avg_pressure, {_round('avg_cloudiness', 0)} AS avg_cloudiness, "
+        "CASE WHEN humidity_level IS NULL OR humidity_level = '' THEN 'Unknown' ELSE humidity_level END "
+        "AS humidity_level, CAST(coalesce(weather_stress_index, 0) AS INTEGER) AS weather_stress_index, "
+        f"ingested_at FROM {source}"
+    )
+
+
+def _coverage(source: str) -> str:
+    norm = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+    return (
+        "SELECT m.name, EXISTS (SELECT 1 FROM " + source + " l WHERE " + norm.format(c="l.country")
+        + " = " + norm.format(c="m.name") + " AND " + norm.format(c="l.country")
+        + " <> '') AS in_data, false AS is_selected FROM map_countries m"
+    )
+
+
+KPI_SUMMARY_SQL = _kpis("seasonal_log")
+INFECTION_BY_COUNTRY_SQL = _ranking("seasonal_log", "country")
+INFECTION_BY_DISEASE_SQL = _ranking("seasonal_log", "disease")
+HUMIDITY_DISTRIBUTION_SQL = _counts("seasonal_log", "humidity_level")
+SEASON_SHARE_SQL = (
+    "SELECT name, value, CAST(round(CAST(100.0 * value / sum(value) OVER () AS DECIMAL(38,10)), 1) AS DOUBLE) AS pct "
+    f"FROM ({_counts('seasonal_log', 'season')}) ORDER BY value DESC, name ASC"
+)
+TEMPERATURE_INFECTION_POINTS_SQL = _points("seasonal_log")
+REPORT_TABLE_SQL = _table("seasonal_log")
+COUNTRY_COVERAGE_SQL = _coverage("seasonal_log")
+DASHBOARD_KPIS_SQL = _kpis(_PAGE)
+DASHBOARD_INFECTION_RANKING_SQL = _ranking(_PAGE, "country")
+DASHBOARD_HUMIDITY_DONUT_SQL = _counts(_PAGE, "humidity_level")
+DASHBOARD_SCATTER_SQL = _points(_PAGE)
+DASHBOARD_TABLE_SQL = _table(_PAGE) + f" ORDER BY {_ORDER}"
+DASHBOARD_WORLD_MAP_SQL = _coverage(_PAGE)
+DASHBOARD_COUNTRY_OPTIONS_SQL = (
+    f"SELECT DISTINCT country FROM {_PAGE} WHERE country IS NOT NULL AND country <> '' ORDER BY country"
+)

@@ -12,9 +12,9 @@ from epiclime.schemas import LOG_COLUMNS, RESULT_MEASURES
 # stress index read as 0, the humidity level as the empty string. Country,
 # season, disease and ingested_at have no default.
 _DEFAULTS = {
-    **{m: (F.lit(0.0), T.DoubleType()) for m in RESULT_MEASURES},
-    "weather_stress_index": (F.lit(0), T.IntegerType()),
-    "humidity_level": (F.lit(""), T.StringType()),
+    **{m: 0.0 for m in RESULT_MEASURES},
+    "weather_stress_index": 0,
+    "humidity_level": "",
 }
 _TYPES = {
     "doc_id": T.StringType(),
@@ -40,8 +40,7 @@ def result_log_scan(log: DataFrame) -> DataFrame:
         if name in present:
             cols.append(F.col(name).cast(_TYPES[name]).alias(name))
         elif name in _DEFAULTS:
-            lit, dtype = _DEFAULTS[name]
-            cols.append(lit.cast(dtype).alias(name))
+            cols.append(F.lit(_DEFAULTS[name]).cast(_TYPES[name]).alias(name))
         else:
             cols.append(F.lit(None).cast(_TYPES[name]).alias(name))
     return log.select(*cols)
