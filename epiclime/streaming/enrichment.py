@@ -150,7 +150,11 @@ def start_enrichment(
 
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, re-raising its failure."""
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        # Deregisters the query at once, so a restart on the same checkpoint can begin.
+        query.stop()
     if query.exception() is not None:
         raise query.exception()
 
