@@ -137,10 +137,15 @@ def country_bloom_sketch_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def weather_bloom_prefilter_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Bloom-filter prefilter: the sketch is built once and reused by the probe."""
+    """Bloom-filter prefilter: the sketch is built once and reused by the probe.
+
+    As with the exact prefilter, rows are filtered before de-duplication so
+    that only candidates reach the shuffle.
+    """
     countries = disease_countries(disease_history(wh.disease_topic(spark, warehouse)))
     sketch = reliable_checkpoint(build_bloom_sketch(countries))
-    return bloom_prefilter(weather_clean(wh.weather_topic(spark, warehouse)), sketch)
+    events = bloom_prefilter(normalise_weather(wh.weather_topic(spark, warehouse)), sketch)
+    return distinct_messages(events).select(*CLEAN_WEATHER_COLUMNS)
 
 
 def weather_message_quarantine_job(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -24,21 +24,44 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module", params=["small", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(small):
+def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in ("seasonal_log", "map_countries"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(small, table)}.parquet')")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, table)}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(oracle.ORACLE_SQL))
-def test_report_matches_sql(spark, small, duck, name):
+def test_report_matches_sql(spark, folder, duck, name):
     job = getattr(reporting, f"{name}_job")
-    actual = [tuple(r) for r in job(spark, small).collect()]
+    actual = [tuple(r) for r in job(spark, folder).collect()]
     expected = duck.execute(oracle.ORACLE_SQL[name]).fetchall()
     assert_same_rows(actual, expected)
     if name in ORDERED:
         key = [r[0] for r in actual]
         assert key == [r[0] for r in expected]
+
+
+def test_read_defaults_fill_only_absent_columns(spark):
+    from epiclime.sources.results import result_log_scan
+    from epiclime.schemas import LOG_COLUMNS
+
+    # An older export made up for the test: no humidity level, stress or pressure.
+    old = spark.createDataFrame(
+        [("a1", "x", None, "flu", None, 1.0, 2.0, float("nan"), 3.0, 4.0)],
+        "doc_id string, country string, season string, disease string, avg_infection_rate double, "
+        "avg_temperature double, avg_feels_like double, avg_humidity double, avg_wind_speed double, "
+        "avg_cloudiness double",
+    )
+    row = result_log_scan(old).first()
+    assert list(row.asDict()) == LOG_COLUMNS
+    assert row["avg_infection_rate"] is None and row["avg_pressure"] == 0.0
+    assert row["humidity_level"] == "" and row["weather_stress_index"] == 0 and row["ingested_at"] is None
+    assert row["avg_humidity"] != row["avg_humidity"]
