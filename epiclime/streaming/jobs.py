@@ -44,7 +44,11 @@ def run_enrichment(
         trigger=CAUGHT_UP,
     )
     run_until_caught_up(query)
-    return read_or_empty(spark, f"{out}/results", enrichment_result_schema())
+    table = read_or_empty(spark, f"{out}/results", enrichment_result_schema())
+    # Partition discovery puts the batch column last and may read it as INT.
+    return table.select(
+        *[table[f.name].cast(f.dataType).alias(f.name) for f in enrichment_result_schema().fields]
+    )
 
 
 def seasonal_enrichment_stream_job(spark: SparkSession, warehouse: str) -> DataFrame:
