@@ -1,6 +1,12 @@
 """Readers and writers: topic envelopes, landing tables and the result store."""
 
-from epiclime.sources.landing import read_case_lines, read_gazetteer, read_locations, read_responses
+from epiclime.sources.landing import (
+    read_case_files,
+    read_case_lines,
+    read_gazetteer,
+    read_locations,
+    read_responses,
+)
 from epiclime.sources.results import read_result_log, result_log_scan, write_batches
 from epiclime.sources.topics import (
     distinct_messages,
@@ -12,6 +18,7 @@ from epiclime.sources.topics import (
 
 __all__ = [
     "distinct_messages",
+    "read_case_files",
     "read_case_lines",
     "read_gazetteer",
     "read_locations",

@@ -147,3 +147,23 @@ def test_resample_is_close_to_the_fraction_and_repeatable(spark, small):
     again = feeds.case_resample_job(spark, small, fraction=1.0, seed=7)
     first = feeds.case_resample_job(spark, small, fraction=1.0, seed=7)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_case_files_read_as_numbered_lines(spark):
+    import tempfile
+
+    from epiclime.sources import read_case_files
+
+    # Case files made up for the test, in the landing layout the feed expects.
+    root = tempfile.mkdtemp(prefix="cases-")
+    folder = os.path.join(root, "landing", "cases", "measles")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "measles_00000.csv"), "w", newline="") as f:
+        f.write('country,iso2,report_date,rate\r\nFrance,FR,2023-01-02,1.5\r\n"Korea, South",KR,2023-01-03,2\r\n')
+    with open(os.path.join(folder, "measles_00001.csv"), "w") as f:
+        f.write("country,iso2,report_date,rate\nKenya,KE,2023-04-03,8\n\nEgypt,EG,2023-07-03,3")
+    lines = read_case_files(spark, os.path.join(root, "landing", "cases", "*", "*.csv"))
+    assert lines.count() == 3 + 4
+    events = {(r["country"], r["disease"], r["infection_rate"]) for r in clean_case_lines(lines).collect()}
+    assert events == {("France", "measles", 1.5), ("Korea, South", "measles", 2.0), ("Kenya", "measles", 8.0),
+                      ("Egypt", "measles", 3.0)}
