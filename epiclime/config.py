@@ -19,17 +19,23 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Read from ``spark.checkpoint.dir``. Only when the session leaves it unset
-    (a local test session) is a fresh temporary folder created and set, so
-    that ``DataFrame.checkpoint`` works too.
+    (a local test session) is a fresh temporary folder created, once per
+    application, and made the context's checkpoint folder so that
+    ``DataFrame.checkpoint`` works too.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="epiclime-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="epiclime-")
+        root = _LOCAL_ROOTS[app]
     try:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
