@@ -68,11 +68,22 @@ def hourly_seasonal_analysis(
     Batch ``b`` holds the weather messages whose broker timestamp falls in
     window ``b`` (whole windows since 1970-01-01 UTC); means restart in every
     batch. A batch without result rows contributes nothing.
+
+    Landed copies of a message share its broker time, country and season, so
+    hash-partitioning on (batch_id, country, season) puts copies in the same
+    task: de-duplication and the per-batch means then reuse that one
+    partitioning, and the weather crosses the network once. With thousands
+    of windows per country, even a country holding a third of the rows is
+    spread over many keys.
     """
     profile = profile_snapshot(disease_envelopes)
-    weather = prefiltered_weather(weather_envelopes, disease_countries(profile)).withColumn(
-        "batch_id", hour_bucket(F.col("timestamp"), window_hours)
+    keys = ["batch_id", "country", "season"]
+    events = (
+        with_history(normalise_weather(weather_envelopes), disease_countries(profile))
+        .withColumn("batch_id", hour_bucket(F.col("timestamp"), window_hours))
+        .repartition(*keys)
     )
+    weather = distinct_messages(events)
     means = weather_profile(weather, extra_keys=("batch_id",))
     return seasonal_join(means, profile, extra_keys=("batch_id",))
 
