@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiclime.config import reliable_checkpoint, run_folder
 from epiclime.functions import hour_bucket
-from epiclime.operators.clean import disease_history, normalise_weather, require_rows, weather_clean
+from epiclime.operators.clean import disease_history, normalise_disease, normalise_weather, require_rows, weather_clean
 from epiclime.operators.decode import non_object_messages
 from epiclime.operators.membership import (
     bloom_prefilter,
@@ -16,7 +16,7 @@ from epiclime.operators.membership import (
     with_history,
 )
 from epiclime.operators.profiles import disease_profile, seasonal_join, weather_profile
-from epiclime.schemas import CLEAN_WEATHER_COLUMNS
+from epiclime.schemas import CLEAN_WEATHER_COLUMNS, MESSAGE_ID, WEATHER_MEANS
 from epiclime.sources.results import write_batches
 from epiclime.sources.topics import distinct_messages
 from epiclime.plans import warehouse as wh
@@ -38,25 +38,38 @@ def profile_snapshot(disease_envelopes: DataFrame) -> DataFrame:
 
     Raises ``ValueError`` when the history has no country.
     """
-    profile = reliable_checkpoint(disease_profile(disease_history(disease_envelopes)))
+    events = distinct_messages(
+        normalise_disease(disease_envelopes).select(*MESSAGE_ID, "country", "season", "disease", "infection_rate")
+    )
+    profile = reliable_checkpoint(disease_profile(events))
     return require_rows(profile, "disease history")
 
 
-def prefiltered_weather(weather_envelopes: DataFrame, countries: DataFrame) -> DataFrame:
+def prefiltered_weather(
+    weather_envelopes: DataFrame, countries: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
     """Clean weather events of countries with disease history.
 
     The semi-join runs before de-duplication so that only rows that can join
     reach the shuffle; copies of a message are identical, so filtering them
-    first changes nothing.
+    first changes nothing. With ``columns``, only those (and the message id)
+    are kept before de-duplicating, so the exchange carries nothing the
+    caller does not read.
     """
     events = with_history(normalise_weather(weather_envelopes), countries)
-    return distinct_messages(events).select(*CLEAN_WEATHER_COLUMNS)
+    if columns is None:
+        return distinct_messages(events).select(*CLEAN_WEATHER_COLUMNS)
+    return distinct_messages(events.select(*MESSAGE_ID, *columns)).select(*columns)
+
+
+# What the weather means read: the group keys and the six measures.
+PROFILE_INPUT = ["country", "season", *[src for _, src in WEATHER_MEANS]]
 
 
 def seasonal_analysis(weather_envelopes: DataFrame, disease_envelopes: DataFrame) -> DataFrame:
     """Weather means per (country, season) joined to the disease profile and scored."""
     profile = profile_snapshot(disease_envelopes)
-    weather = prefiltered_weather(weather_envelopes, disease_countries(profile))
+    weather = prefiltered_weather(weather_envelopes, disease_countries(profile), PROFILE_INPUT)
     return seasonal_join(weather_profile(weather), profile)
 
 
@@ -81,6 +94,7 @@ def hourly_seasonal_analysis(
     events = (
         with_history(normalise_weather(weather_envelopes), disease_countries(profile))
         .withColumn("batch_id", hour_bucket(F.col("timestamp"), window_hours))
+        .select(*MESSAGE_ID, "batch_id", *PROFILE_INPUT)
         .repartition(*keys)
     )
     weather = distinct_messages(events)
@@ -134,7 +148,8 @@ def weather_clean_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def weather_profile_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return weather_profile(weather_clean(wh.weather_topic(spark, warehouse)))
+    events = normalise_weather(wh.weather_topic(spark, warehouse)).select(*MESSAGE_ID, *PROFILE_INPUT)
+    return weather_profile(distinct_messages(events))
 
 
 def weather_with_history_job(spark: SparkSession, warehouse: str) -> DataFrame:
