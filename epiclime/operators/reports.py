@@ -261,3 +261,37 @@ def country_coverage(
         F.coalesce(F.col("_hit"), F.lit(False)).alias("in_data"),
         F.coalesce(is_selected, F.lit(False)).alias("is_selected"),
     )
+
+
+def weather_infection_correlation(log: DataFrame) -> DataFrame:
+    """Per stored country: how mean temperature and weather stress move with infection rate.
+
+    Pearson correlations over the country's rows where both values are
+    finite (null, NaN and infinities are left out pairwise), with the number
+    of rows each is computed from. Null when fewer than two rows remain or a
+    side does not vary. Ordered by country, null first.
+    """
+
+    def finite(c: str) -> Column:
+        d = F.col(c).cast("double")
+        return F.when(~(d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf")))), d)
+
+    rate, temp, stress = finite("avg_infection_rate"), finite("avg_temperature"), finite("weather_stress_index")
+
+    def pearson(x: Column, y: Column) -> Column:
+        # Covariance over the product of deviations; try_divide gives null
+        # where a side does not vary instead of failing under ANSI mode.
+        both = x.isNotNull() & y.isNotNull()
+        px, py = F.when(both, x), F.when(both, y)
+        return F.try_divide(F.covar_pop(px, py), F.stddev_pop(px) * F.stddev_pop(py))
+
+    return (
+        log.groupBy("country")
+        .agg(
+            F.count(F.when(rate.isNotNull() & temp.isNotNull(), F.lit(1))).cast("long").alias("n_temperature"),
+            pearson(temp, rate).alias("corr_temperature"),
+            F.count(F.when(rate.isNotNull() & stress.isNotNull(), F.lit(1))).cast("long").alias("n_stress"),
+            pearson(stress, rate).alias("corr_stress"),
+        )
+        .orderBy(F.col("country").asc_nulls_first())
+    )

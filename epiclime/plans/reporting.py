@@ -93,6 +93,10 @@ def report_table_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return R.report_table(wh.result_log(spark, warehouse))
 
 
+def weather_infection_correlation_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    return R.weather_infection_correlation(wh.result_log(spark, warehouse))
+
+
 def country_coverage_job(spark: SparkSession, warehouse: str, selected: str | None = None) -> DataFrame:
     return R.country_coverage(wh.gazetteer(spark, warehouse), wh.result_log(spark, warehouse), selected)
 
@@ -344,3 +348,27 @@ DASHBOARD_WORLD_MAP_SQL = _coverage(_PAGE)
 DASHBOARD_COUNTRY_OPTIONS_SQL = (
     f"SELECT DISTINCT country FROM {_PAGE} WHERE country IS NOT NULL AND country <> '' ORDER BY country"
 )
+
+
+def _finite_or_null(c: str) -> str:
+    return f"CASE WHEN isfinite(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END"
+
+
+def _pearson(x: str, y: str) -> str:
+    both = f"{_finite_or_null(x)} IS NOT NULL AND {_finite_or_null(y)} IS NOT NULL"
+    r = (
+        f"corr(CASE WHEN {both} THEN {_finite_or_null(x)} END, CASE WHEN {both} THEN {_finite_or_null(y)} END)"
+    )
+    return f"CASE WHEN isnan({r}) THEN NULL ELSE {r} END"
+
+
+WEATHER_INFECTION_CORRELATION_SQL = (
+    "SELECT country, "
+    f"CAST(count(CASE WHEN {_finite_or_null('avg_infection_rate')} IS NOT NULL AND "
+    f"{_finite_or_null('avg_temperature')} IS NOT NULL THEN 1 END) AS BIGINT) AS n_temperature, "
+    f"{_pearson('avg_temperature', 'avg_infection_rate')} AS corr_temperature, "
+    f"CAST(count(CASE WHEN {_finite_or_null('avg_infection_rate')} IS NOT NULL AND "
+    f"{_finite_or_null('weather_stress_index')} IS NOT NULL THEN 1 END) AS BIGINT) AS n_stress, "
+    f"{_pearson('weather_stress_index', 'avg_infection_rate')} AS corr_stress "
+    "FROM seasonal_log GROUP BY country ORDER BY country NULLS FIRST"
+)

@@ -19,6 +19,7 @@ ORDERED = {
     "results_pattern_lookup",
     "country_map_summary",
     "country_list",
+    "weather_infection_correlation",
     "dashboard_table",
     "dashboard_country_options",
 }
