@@ -114,5 +114,7 @@ def bloom_prefilter(weather: DataFrame, sketch: DataFrame, col: str = "country")
     All rows of one country are kept or dropped together; null countries are
     dropped. False positives are removed later by the seasonal join.
     """
-    maybe = might_contain(weather, sketch, col)
+    # The matching countries are few; keeping them lets the size check and the
+    # semi-join share one pass over the weather for the candidates.
+    maybe = might_contain(weather, sketch, col).persist()
     return semi_join_small(weather, maybe, col)

@@ -9,6 +9,7 @@ import re
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from epiclime.operators.ingest import accepted_readings, check_responses, clean_case_lines, rejected_responses
@@ -65,10 +66,15 @@ def test_case_lines_edge_cases(spark):
                    8: ("Padded", 7.0)}
 
 
-def test_case_feed_matches_rules(spark, tiny):
-    table = pq.read_table(os.path.join(tiny, "case_lines.parquet")).to_pylist()
+@pytest.fixture(scope="module", params=["tiny", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_case_feed_matches_rules(spark, folder):
+    table = pq.read_table(os.path.join(folder, "case_lines.parquet")).to_pylist()
     expected = [r for r in (clean_line(t["file_name"], t["line_no"], t["line"]) for t in table) if r]
-    actual = feeds.case_feed_ingest_job(spark, tiny).collect()
+    actual = feeds.case_feed_ingest_job(spark, folder).collect()
     assert_same_rows([tuple(r) for r in actual], expected)
 
 
@@ -102,13 +108,13 @@ def flatten(resp, places):
                   0.0 if rain is None else rain, 0.0 if snow is None else snow, resp["fetched_at"])
 
 
-def test_weather_feed_matches_rules(spark, tiny):
-    responses = pq.read_table(os.path.join(tiny, "weather_responses.parquet")).to_pylist()
-    places = {(r["lat"], r["lon"]): r["country"] for r in pq.read_table(os.path.join(tiny, "locations.parquet")).to_pylist()}
+def test_weather_feed_matches_rules(spark, folder):
+    responses = pq.read_table(os.path.join(folder, "weather_responses.parquet")).to_pylist()
+    places = {(r["lat"], r["lon"]): r["country"] for r in pq.read_table(os.path.join(folder, "locations.parquet")).to_pylist()}
     outcomes = [(r["fetch_id"], *flatten(r, places)) for r in responses]
-    readings = feeds.weather_feed_ingest_job(spark, tiny)
+    readings = feeds.weather_feed_ingest_job(spark, folder)
     assert_same_rows([tuple(r) for r in readings.collect()], [row for _, kind, row in outcomes if kind == "ok"])
-    quarantine = feeds.provider_response_quarantine_job(spark, tiny)
+    quarantine = feeds.provider_response_quarantine_job(spark, folder)
     assert {r["fetch_id"] for r in quarantine.collect()} == {f for f, kind, _ in outcomes if kind == "reject"}
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
