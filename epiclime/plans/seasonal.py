@@ -189,3 +189,10 @@ def _quarantine(spark: SparkSession, envelopes: DataFrame, job: str) -> DataFram
         "partition", "offset", "timestamp", "key", "value"
     )
     return _write_table(rows, run_folder(spark, job) + "/quarantine")
+
+
+def late_weather_by_batch_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Lateness of the weather topic per hourly batch."""
+    from epiclime.operators.lateness import late_weather_by_batch
+
+    return late_weather_by_batch(weather_clean(wh.weather_topic(spark, warehouse)))

@@ -77,3 +77,22 @@ def test_exact_and_bloom_prefilters(spark, folder):
     outsiders = {r[0] for r in clean.select("country").distinct().collect()} - members
     false_positives = {c for c in bloom_rows.values()} - members
     assert len(false_positives) <= max(1, 0.05 * len(outsiders))
+
+
+def test_late_weather_by_batch(spark, folder):
+    from collections import defaultdict
+    from datetime import timezone
+
+    weather, _ = paths(folder)
+    groups = defaultdict(list)
+    for r in oracle.weather_clean(weather):
+        ts = r["timestamp"] if r["timestamp"].tzinfo else r["timestamp"].replace(tzinfo=timezone.utc)
+        delay = (ts - r["event_time"]).total_seconds() / 3600
+        groups[int(ts.timestamp() // 3600)].append((delay, r["season"]))
+    expected = [
+        (b, len(v), sum(d > 24 for d, _ in v), sum(d > 24 for d, _ in v) / len(v), max(d for d, _ in v),
+         len({s for _, s in v}))
+        for b, v in groups.items()
+    ]
+    actual = seasonal.late_weather_by_batch_job(spark, folder).collect()
+    assert_same_rows([tuple(r) for r in actual], expected)
