@@ -33,8 +33,8 @@ def newest_value(log: DataFrame, field: str) -> str:
 def latest_results_for_country_job(
     spark: SparkSession, warehouse: str, country: str | None = None, limit: object = None
 ) -> DataFrame:
-    log = wh.result_log(spark, warehouse)
-    return R.latest_results(log, limit, newest_value(log, "country") if country is None else country)
+    """The newest page for ``country``; an absent country keeps every row."""
+    return R.latest_results(wh.result_log(spark, warehouse), limit, country)
 
 
 def results_by_country_job(spark: SparkSession, warehouse: str, country: str | None = None) -> DataFrame:
@@ -250,9 +250,7 @@ RESULT_LOG_SCAN_SQL = f"SELECT {_LOG} FROM seasonal_log"
 
 LATEST_RESULTS_SQL = f"SELECT {_LOG} FROM seasonal_log ORDER BY {_ORDER} LIMIT 500"
 
-LATEST_RESULTS_FOR_COUNTRY_SQL = (
-    f"SELECT {_LOG} FROM seasonal_log WHERE lower(country) = {_newest('country')} ORDER BY {_ORDER} LIMIT 500"
-)
+LATEST_RESULTS_FOR_COUNTRY_SQL = f"SELECT {_LOG} FROM seasonal_log ORDER BY {_ORDER} LIMIT 500"
 
 RESULTS_BY_COUNTRY_SQL = f"SELECT {_LOG} FROM seasonal_log WHERE lower(country) = {_newest('country')} ORDER BY {_ORDER}"
 

@@ -173,3 +173,44 @@ def test_case_files_read_as_numbered_lines(spark):
     events = {(r["country"], r["disease"], r["infection_rate"]) for r in clean_case_lines(lines).collect()}
     assert events == {("France", "measles", 1.5), ("Korea, South", "measles", 2.0), ("Kenya", "measles", 8.0),
                       ("Egypt", "measles", 3.0)}
+
+
+def test_latest_page_for_a_country(spark, tiny):
+    from epiclime.plans import reporting
+
+    log = reporting.wh.result_log(spark, tiny)
+    country = reporting.newest_value(log, "country")
+    page = reporting.latest_results_for_country_job(spark, tiny, country=country.upper(), limit="7")
+    rows = page.collect()
+    assert 0 < len(rows) <= 7
+    assert all(r["country"].lower() == country.strip().lower() for r in rows)
+    assert reporting.latest_results_for_country_job(spark, tiny, country=" ALL ").count() == min(500, log.count())
+
+
+def test_raw_to_results_matches_rules(spark, folder):
+    from collections import defaultdict
+
+    from tests import pipeline_oracle as oracle
+
+    lines = pq.read_table(os.path.join(folder, "case_lines.parquet")).to_pylist()
+    history = []
+    for t in lines:
+        row = clean_line(t["file_name"], t["line_no"], t["line"])
+        if row and row[2].strip(" ").lower():
+            _, _, country, disease, rate, day = row
+            history.append({"country": country.strip(" ").lower(), "disease": disease, "infection_rate": rate,
+                            "season": oracle.season(day)})
+    responses = pq.read_table(os.path.join(folder, "weather_responses.parquet")).to_pylist()
+    places = {(r["lat"], r["lon"]): r["country"] for r in pq.read_table(os.path.join(folder, "locations.parquet")).to_pylist()}
+    weather = []
+    for r in responses:
+        kind, row = flatten(r, places)
+        if kind == "ok":
+            _, country, t, fl, hum, pres, ws, _, cl, _, _, at = row
+            at = at if at.tzinfo else at.replace(tzinfo=timezone.utc)
+            weather.append({"country": country.strip(" ").lower(), "season": oracle.season(at.astimezone(timezone.utc)),
+                            "temperature": t, "feels_like": fl, "humidity": float(hum), "pressure": float(pres),
+                            "wind_speed": ws, "cloudiness": float(cl)})
+    expected = oracle.seasonal_rows(oracle.disease_profile(history), oracle.weather_profile(weather))
+    actual = feeds.raw_to_results_job(spark, folder).drop("ingested_at").collect()
+    assert_same_rows([tuple(r) for r in actual], expected)
