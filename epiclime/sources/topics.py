@@ -115,8 +115,26 @@ def write_topic(
             .save()
         )
         return
+    envelopes(messages, topic, key, value, timestamp, partitions).write.mode(mode).options(**options).format(
+        fmt
+    ).save(path)
+
+
+def envelopes(
+    messages: DataFrame,
+    topic: str,
+    key: Column,
+    value: Column,
+    timestamp: Column | None = None,
+    partitions: int = 8,
+) -> DataFrame:
+    """Landed envelopes of ``messages``: keyed, hashed to a partition, with unique increasing offsets.
+
+    The broker time is ``timestamp`` when given (for example a fetch time),
+    else the publish time.
+    """
     ts = timestamp if timestamp is not None else F.current_timestamp()
-    envelope = messages.select(
+    return messages.select(
         key.cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
@@ -125,4 +143,3 @@ def write_topic(
         ts.cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    envelope.write.mode(mode).options(**options).format(fmt).save(path)

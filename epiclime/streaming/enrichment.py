@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from epiclime.functions import hour_bucket
 from epiclime.operators.clean import normalise_weather
 from epiclime.operators.membership import disease_countries, semi_join_small, with_history
 from epiclime.operators.profiles import PROFILE_KEYS, seasonal_join
-from epiclime.schemas import WEATHER_MEANS
+from epiclime.schemas import RESULT, WEATHER_MEANS
 from epiclime.sources.results import write_batches
 from epiclime.sources.topics import streaming_distinct_messages
 from epiclime.streaming.common import with_trigger
@@ -159,10 +160,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def enrichment_result_schema():
+def enrichment_result_schema() -> T.StructType:
     """Schema of the enrichment result table: the batch id, then the result columns."""
-    from pyspark.sql import types as T
-
-    from epiclime.schemas import RESULT
-
     return T.StructType([T.StructField("batch_id", T.LongType()), *RESULT.fields])

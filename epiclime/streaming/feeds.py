@@ -11,25 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epiclime.operators.ingest import accepted_readings, check_responses, clean_case_lines, rejected_responses
+from epiclime.operators.ingest import (
+    accepted_readings,
+    check_responses,
+    clean_case_lines,
+    disease_message_value,
+    rejected_responses,
+    weather_message_value,
+)
 from epiclime.plans.feeds import DISEASE_TOPIC_NAME, WEATHER_TOPIC_NAME
-from epiclime.operators.ingest import disease_message_value, weather_message_value
+from epiclime.sources.topics import envelopes
 from epiclime.streaming.common import with_trigger, write_epoch
 
 
-def _envelopes(rows: DataFrame, topic: str, value, timestamp) -> DataFrame:
-    """Landed envelopes for ``rows``: keyed by country, hashed to a partition."""
-    return rows.select(
-        F.col("country").cast("binary").alias("key"),
-        value.cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64(F.col("country")), F.lit(8)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        timestamp.cast("timestamp").alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-
-
 class WeatherFeedBatchWriter:
     """``foreachBatch`` of the weather feed: readings, topic envelopes and quarantine per epoch."""
 
@@ -43,7 +37,7 @@ class WeatherFeedBatchWriter:
             readings = accepted_readings(checked).persist()
             write_epoch(readings, f"{self.out}/weather_readings", epoch_id)
             write_epoch(
-                _envelopes(readings, WEATHER_TOPIC_NAME, weather_message_value(readings), F.col("event_time")),
+                envelopes(readings, WEATHER_TOPIC_NAME, F.col("country"), weather_message_value(readings), F.col("event_time")),
                 f"{self.out}/weather_topic",
                 epoch_id,
             )
@@ -64,7 +58,7 @@ class CaseFeedBatchWriter:
         try:
             write_epoch(events, f"{self.out}/case_events", epoch_id)
             write_epoch(
-                _envelopes(events, DISEASE_TOPIC_NAME, disease_message_value(events), F.current_timestamp()),
+                envelopes(events, DISEASE_TOPIC_NAME, F.col("country"), disease_message_value(events)),
                 f"{self.out}/disease_topic",
                 epoch_id,
             )

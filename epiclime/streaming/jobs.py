@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiclime.config import run_folder
 from epiclime.operators.decode import DISEASE_MONITOR_COLUMNS, WEATHER_MONITOR_COLUMNS
+from epiclime.operators.ingest import accepted_readings, check_responses, clean_case_lines
 from epiclime.plans import warehouse as wh
 from epiclime.plans.seasonal import profile_snapshot
 from epiclime.schemas import CASE_LINE, CASE_EVENT_COLUMNS, FEED_WEATHER_COLUMNS, LANDED_RESPONSE
@@ -86,8 +87,6 @@ def run_weather_feed(spark: SparkSession, responses_source: str, locations: Data
     """Run the weather feed over landed responses until caught up; return the published readings."""
     stream = spark.readStream.schema(LANDED_RESPONSE).parquet(as_glob(responses_source))
     run_until_caught_up(start_weather_feed(stream, locations, out, f"{out}/checkpoint", trigger=CAUGHT_UP))
-    from epiclime.operators.ingest import accepted_readings, check_responses
-
     empty = accepted_readings(check_responses(spark.createDataFrame([], LANDED_RESPONSE), locations))
     return read_or_empty(spark, f"{out}/weather_readings", empty.schema).select(*FEED_WEATHER_COLUMNS)
 
@@ -105,8 +104,6 @@ def run_case_feed(spark: SparkSession, lines_source: str, out: str) -> DataFrame
     """Run the case feed over landed case lines until caught up; return the published events."""
     stream = spark.readStream.schema(CASE_LINE).parquet(as_glob(lines_source))
     run_until_caught_up(start_case_feed(stream, out, f"{out}/checkpoint", trigger=CAUGHT_UP))
-    from epiclime.operators.ingest import clean_case_lines
-
     empty = clean_case_lines(spark.createDataFrame([], CASE_LINE))
     return read_or_empty(spark, f"{out}/case_events", empty.schema).select(*CASE_EVENT_COLUMNS)
 
