@@ -99,13 +99,15 @@ def write_topic(
     partitions: int = 8,
     fmt: str = "parquet",
     mode: str = "append",
+    offset: Column | None = None,
     **options: str,
 ) -> None:
     """Publish one message per row, keyed by ``key``.
 
     With ``fmt="kafka"`` the broker assigns partitions and offsets. Offline,
     the envelope is landed as Parquet: the partition is a hash of the key, as
-    a keyed producer does, and the offset is a unique increasing id.
+    a keyed producer does, and the offset comes from ``offset`` (see
+    :func:`envelopes`).
     """
     if fmt == "kafka":
         (
@@ -115,7 +117,7 @@ def write_topic(
             .save()
         )
         return
-    envelopes(messages, topic, key, value, timestamp, partitions).write.mode(mode).options(**options).format(
+    envelopes(messages, topic, key, value, timestamp, partitions, offset).write.mode(mode).options(**options).format(
         fmt
     ).save(path)
 
@@ -127,11 +129,16 @@ def envelopes(
     value: Column,
     timestamp: Column | None = None,
     partitions: int = 8,
+    offset: Column | None = None,
 ) -> DataFrame:
-    """Landed envelopes of ``messages``: keyed, hashed to a partition, with unique increasing offsets.
-
-    The broker time is ``timestamp`` when given (for example a fetch time),
-    else the publish time.
+    """Landed envelopes of ``messages``: keyed and hashed to a partition.
+
+    ``offset`` should derive from the row's own identity (a fetch id, a hash
+    of file and line), so that messages published by different jobs or
+    stream triggers never share an id and a replayed trigger republishes the
+    same ids. Without it, offsets are unique only within this one write. The
+    broker time is ``timestamp`` when given (for example a fetch time), else
+    the publish time.
     """
     ts = timestamp if timestamp is not None else F.current_timestamp()
     return messages.select(
@@ -139,7 +146,12 @@ def envelopes(
         value.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (offset if offset is not None else F.monotonically_increasing_id()).cast("long").alias("offset"),
         ts.cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
+
+
+def identity_offset(*cols: str) -> Column:
+    """A non-negative 63-bit offset hashed from the columns that identify a row."""
+    return F.xxhash64(*[F.col(c) for c in cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))

@@ -19,7 +19,7 @@ from epiclime.operators.ingest import (
     rejected_responses,
     weather_message_value,
 )
-from epiclime.plans.feeds import DISEASE_TOPIC_NAME, WEATHER_TOPIC_NAME
+from epiclime.plans.feeds import DISEASE_TOPIC_NAME, WEATHER_TOPIC_NAME, case_offset
 from epiclime.sources.topics import envelopes
 from epiclime.streaming.common import with_trigger, write_epoch
 
@@ -37,7 +37,14 @@ class WeatherFeedBatchWriter:
             readings = accepted_readings(checked).persist()
             write_epoch(readings, f"{self.out}/weather_readings", epoch_id)
             write_epoch(
-                envelopes(readings, WEATHER_TOPIC_NAME, F.col("country"), weather_message_value(readings), F.col("event_time")),
+                envelopes(
+                    readings,
+                    WEATHER_TOPIC_NAME,
+                    F.col("country"),
+                    weather_message_value(readings),
+                    F.col("event_time"),
+                    offset=F.col("fetch_id"),
+                ),
                 f"{self.out}/weather_topic",
                 epoch_id,
             )
@@ -58,7 +65,13 @@ class CaseFeedBatchWriter:
         try:
             write_epoch(events, f"{self.out}/case_events", epoch_id)
             write_epoch(
-                envelopes(events, DISEASE_TOPIC_NAME, F.col("country"), disease_message_value(events)),
+                envelopes(
+                    events,
+                    DISEASE_TOPIC_NAME,
+                    F.col("country"),
+                    disease_message_value(events),
+                    offset=case_offset(),
+                ),
                 f"{self.out}/disease_topic",
                 epoch_id,
             )

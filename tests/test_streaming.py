@@ -124,3 +124,34 @@ def test_feed_streams_equal_batch_feeds(spark, tiny):
     assert_same_rows(readings.collect(), feeds.weather_feed_ingest_job(spark, tiny).collect())
     cases = run_case_feed(spark, wh.table_path(tiny, wh.CASE_LINES), f"{out}/c")
     assert_same_rows(cases.collect(), feeds.case_feed_ingest_job(spark, tiny).collect())
+
+
+def test_feeds_publish_unique_message_ids_across_triggers(spark, tiny):
+    from epiclime.operators.clean import normalise_disease, normalise_weather
+    from epiclime.sources import read_topic
+
+    out = tempfile.mkdtemp(prefix="feed-ids-")
+    responses = spark.read.parquet(wh.table_path(tiny, wh.RESPONSES))
+    lo, hi = responses.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    cut = lo + (hi - lo) / 2
+    landing = f"{out}/responses"
+    responses.where(F.col("fetched_at") < F.lit(cut)).write.parquet(landing)
+    run_weather_feed(spark, landing, wh.locations(spark, tiny), f"{out}/w")
+    responses.where(F.col("fetched_at") >= F.lit(cut)).write.mode("append").parquet(landing)
+    readings = run_weather_feed(spark, landing, wh.locations(spark, tiny), f"{out}/w")
+    topic = read_topic(spark, f"{out}/w/weather_topic")
+    ids = topic.select("topic", "partition", "offset")
+    assert ids.count() == ids.distinct().count() == readings.count()
+    assert normalise_weather(topic).count() == readings.count()
+
+    lines = spark.read.parquet(wh.table_path(tiny, wh.CASE_LINES))
+    files = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    landing = f"{out}/lines"
+    lines.where(F.col("file_name").isin(files[: len(files) // 2])).write.parquet(landing)
+    run_case_feed(spark, landing, f"{out}/c")
+    lines.where(~F.col("file_name").isin(files[: len(files) // 2])).write.mode("append").parquet(landing)
+    events = run_case_feed(spark, landing, f"{out}/c")
+    topic = read_topic(spark, f"{out}/c/disease_topic")
+    ids = topic.select("topic", "partition", "offset")
+    assert ids.count() == ids.distinct().count() == events.count()
+    assert normalise_disease(topic).count() == events.where(F.length(F.trim("country")) > 0).count()
