@@ -83,23 +83,18 @@ def hourly_seasonal_analysis(
     window ``b`` (whole windows since 1970-01-01 UTC); means restart in every
     batch. A batch without result rows contributes nothing.
 
-    Landed copies of a message share its broker time, country and season, so
-    hash-partitioning on (batch_id, country, season) puts copies in the same
-    task: de-duplication and the per-batch means then reuse that one
-    partitioning, and the weather crosses the network once. With thousands
-    of windows per country, even a country holding a third of the rows is
-    spread over many keys.
+    De-duplication runs before any exchange on the batch keys: each task
+    first collapses the copies it holds (map-side), so even a message landed
+    as a third of all rows reaches the shuffle once per task, and the means
+    then combine partially before their own, much smaller, exchange.
     """
     profile = profile_snapshot(disease_envelopes)
-    keys = ["batch_id", "country", "season"]
     events = (
         with_history(normalise_weather(weather_envelopes), disease_countries(profile))
         .withColumn("batch_id", hour_bucket(F.col("timestamp"), window_hours))
         .select(*MESSAGE_ID, "batch_id", *PROFILE_INPUT)
-        .repartition(*keys)
     )
-    weather = distinct_messages(events)
-    means = weather_profile(weather, extra_keys=("batch_id",))
+    means = weather_profile(distinct_messages(events), extra_keys=("batch_id",))
     return seasonal_join(means, profile, extra_keys=("batch_id",))
 
 
