@@ -81,11 +81,34 @@ class EnrichmentBatchWriter:
     both tables untouched.
     """
 
-    def __init__(self, profile: DataFrame, result_path: str, partials_path: str, window_hours: int = 1):
+    def __init__(
+        self,
+        profile: DataFrame,
+        result_path: str,
+        partials_path: str,
+        window_hours: int = 1,
+        result_format: str = "parquet",
+        result_options: dict[str, str] | None = None,
+    ):
         self.profile = profile
         self.result_path = result_path
         self.partials_path = partials_path
         self.window_hours = window_hours
+        self.result_format = result_format
+        self.result_options = result_options or {}
+
+    def _write(self, results: DataFrame) -> None:
+        """Replace the touched batches' partitions, or append to a store that only appends.
+
+        A document store reached through its connector (for example
+        ``result_format="mongodb"``) takes appends only, so a replayed
+        trigger may add its rows twice there: at-least-once, where the
+        partitioned table is exactly-once.
+        """
+        if self.result_format == "parquet":
+            write_batches(results, self.result_path)
+        else:
+            results.write.format(self.result_format).options(**self.result_options).mode("append").save()
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -110,7 +133,7 @@ class EnrichmentBatchWriter:
         ).persist()
         try:
             if not results.isEmpty():
-                write_batches(results, self.result_path)
+                self._write(results)
         finally:
             results.unpersist()
             touched.unpersist()
@@ -131,6 +154,8 @@ def start_enrichment(
     window_hours: int = 1,
     dedupe_delay: str = "1 day",
     trigger: dict | None = None,
+    result_format: str = "parquet",
+    result_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the enrichment stream.
 
@@ -140,7 +165,9 @@ def start_enrichment(
     checkpoint would restart epoch ids and must get a new result table.
     """
     partials_path = partials_path or checkpoint_path.rstrip("/") + "_partials"
-    writer = EnrichmentBatchWriter(profile, result_path, partials_path, window_hours)
+    writer = EnrichmentBatchWriter(
+        profile, result_path, partials_path, window_hours, result_format, result_options
+    )
     stream = (
         enrichment_events(weather_stream, profile, dedupe_delay)
         .writeStream.foreachBatch(writer)
