@@ -188,7 +188,6 @@ def test_latest_page_for_a_country(spark, tiny):
 
 
 def test_raw_to_results_matches_rules(spark, folder):
-    from collections import defaultdict
 
     from tests import pipeline_oracle as oracle
 

@@ -174,3 +174,37 @@ def test_append_only_sink_receives_each_trigger(spark, tiny):
     assert docs.count() == expected.count()
     writer(batch, 0)
     assert spark.read.json(f"{out}/docs").count() == 2 * expected.count()
+
+
+def _decoded(path, fields):
+    """Plain-Python decode of a topic: one tuple per message with a non-blank payload."""
+    from tests.pipeline_oracle import _integer, _number, _text
+
+    kinds = {"text": _text, "number": _number, "integer": _integer}
+    out = []
+    for (_, p, o), r in _expected_monitor(path).items():
+        try:
+            obj = json.loads(r["value"].decode("utf-8", "replace"))
+        except ValueError:
+            obj = None
+        obj = obj if isinstance(obj, dict) else {}
+        key = r["key"].decode("utf-8", "replace") if r["key"] is not None else None
+        out.append((p, o, key, *[kinds[k](obj.get(name)) for name, k in fields]))
+    return out
+
+
+def test_weather_monitor_values_as_sent(spark, odd):
+    fields = [("country", "text"), ("temperature", "number"), ("feels_like", "number"), ("humidity", "integer"),
+              ("pressure", "integer"), ("wind_speed", "number"), ("wind_deg", "integer"), ("cloudiness", "integer"),
+              ("rain_1h", "number"), ("snow_1h", "number"), ("event_time", "text")]
+    out = tempfile.mkdtemp(prefix="wvalues-")
+    rows = run_monitor(spark, wh.table_path(odd, wh.WEATHER_TOPIC), "weather", out).collect()
+    assert_same_rows([tuple(r) for r in rows], _decoded(wh.table_path(odd, wh.WEATHER_TOPIC), fields))
+
+
+def test_disease_monitor_values_as_sent(spark, odd):
+    fields = [("event_time", "text"), ("disease", "text"), ("country", "text"), ("infection_rate", "number")]
+    expected = [r for r in _decoded(wh.table_path(odd, wh.DISEASE_TOPIC), fields) if r[5] and r[5].strip(" ")]
+    out = tempfile.mkdtemp(prefix="dvalues-")
+    rows = run_monitor(spark, wh.table_path(odd, wh.DISEASE_TOPIC), "disease", out).collect()
+    assert_same_rows([tuple(r) for r in rows], expected)
