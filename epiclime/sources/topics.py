@@ -18,10 +18,11 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     """Bounded scan of a whole topic, from the earliest to the latest offset.
 
     With ``fmt="kafka"`` pass ``subscribe`` and ``kafka.bootstrap.servers``;
-    ``startingOffsets``/``endingOffsets`` default to earliest/latest.
+    ``startingOffsets``/``endingOffsets`` default to earliest/latest, and
+    ``minPartitions`` to the cluster's cores (see :func:`_split_hot_partitions`).
     """
     if fmt == "kafka":
-        opts = {"startingOffsets": "earliest", "endingOffsets": "latest", **options}
+        opts = {"startingOffsets": "earliest", "endingOffsets": "latest", **_split_hot_partitions(spark), **options}
         return spark.read.format("kafka").options(**opts).load()
     return spark.read.schema(ENVELOPE).options(**options).format(fmt).load(path)
 
@@ -40,7 +41,7 @@ def read_topic_stream(
     starts at the latest offset, as a live consumer does.
     """
     if fmt == "kafka":
-        opts = {"startingOffsets": "latest", **options}
+        opts = {"startingOffsets": "latest", **_split_hot_partitions(spark), **options}
         return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.schema(ENVELOPE).options(**options)
     if max_files_per_trigger:
@@ -62,6 +63,20 @@ def as_glob(path: str) -> str:
     return f"{stripped[:-1]}[{stripped[-1]}]"
 
 
+def _split_hot_partitions(spark: SparkSession) -> dict[str, str]:
+    """Kafka reader options that split large topic partitions across tasks.
+
+    Messages are keyed by country, so a country with a large share of the
+    traffic fills one topic partition. The Kafka source reads a topic
+    partition with one task unless ``minPartitions`` asks for more; then it
+    divides large partitions into offset ranges read in parallel.
+    """
+    try:
+        return {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    except Exception:
+        return {}
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message: landed copies share ``(topic, partition, offset)``.
 
