@@ -45,6 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cluster_cores(spark: SparkSession, fallback: int | None = None) -> int:
+    """The cluster's default parallelism; ``fallback`` (or the shuffle partition
+    count) where the session exposes no SparkContext (Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return fallback or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
@@ -79,8 +88,8 @@ def spread(df: DataFrame) -> DataFrame:
     by one task; it is round-robin repartitioned to the default parallelism
     first, which costs one shuffle of a small input.
     """
+    cores = cluster_cores(df.sparkSession)
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
         parts = df.rdd.getNumPartitions()
     except Exception:
         return df

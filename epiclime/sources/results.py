@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epiclime.config import cluster_cores
 from epiclime.schemas import LOG_COLUMNS, RESULT_MEASURES
 
 # Read-side defaults for columns an older export lacks: measures and the
@@ -62,11 +63,7 @@ def write_batches(results: DataFrame, path: str, partition_col: str = "batch_id"
     one small file per task per batch. The explicit count keeps adaptive
     execution from coalescing the writers into a single task.
     """
-    try:
-        tasks = results.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        tasks = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = results.repartitionByRange(tasks, partition_col)
+    clustered = results.repartitionByRange(cluster_cores(results.sparkSession), partition_col)
     (
         clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -84,10 +81,7 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     A table with thousands of batch folders is otherwise listed by a job
     with one task per folder. The setting is restored after the listing.
     """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:
-        return spark.read.parquet(path)
+    cores = cluster_cores(spark)
     previous = spark.conf.get(_DISCOVERY_PARALLELISM, None)
     spark.conf.set(_DISCOVERY_PARALLELISM, str(cores))
     try:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiclime.config import cluster_cores
 from epiclime.schemas import ENVELOPE, MESSAGE_ID
 
 
@@ -71,10 +72,7 @@ def _split_hot_partitions(spark: SparkSession) -> dict[str, str]:
     partition with one task unless ``minPartitions`` asks for more; then it
     divides large partitions into offset ranges read in parallel.
     """
-    try:
-        return {"minPartitions": str(spark.sparkContext.defaultParallelism)}
-    except Exception:
-        return {}
+    return {"minPartitions": str(cluster_cores(spark))}
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from epiclime.config import cluster_cores
 from epiclime.functions import hour_bucket
 from epiclime.operators.clean import normalise_weather
 from epiclime.operators.membership import disease_countries, semi_join_small, with_history
@@ -65,7 +66,7 @@ def write_partials(partials: DataFrame, path: str, epoch_id: int, window_hours:
     (
         partials.withColumn("day", partial_day(F.col("batch_id"), window_hours))
         .withColumn("epoch", F.lit(epoch_id).cast("long"))
-        .repartitionByRange(max(1, partials.sparkSession.sparkContext.defaultParallelism), "day")
+        .repartitionByRange(cluster_cores(partials.sparkSession), "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "epoch")
