@@ -15,10 +15,18 @@ def utf8_text(c: Column) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+# Text that is empty or only whitespace.
+BLANK = r"^\s*$"
+
+
 def payload_text(value: Column) -> Column:
     """A message value as text, or null when it is null or only whitespace."""
-    text = utf8_text(value)
-    return F.when(~text.rlike(r"^\s*$"), text)
+    return non_blank(utf8_text(value))
+
+
+def non_blank(text: Column) -> Column:
+    """The text, or null when it is null or only whitespace."""
+    return F.when(~text.rlike(BLANK), text)
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:

@@ -5,13 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiclime.functions import decode_json, normalise_country, parse_event_time, payload_text, season_of, utc_month
+from epiclime.functions import decode_json, normalise_country, parse_event_time, season_of, utc_month
+from epiclime.functions.json import non_blank, utf8_text
 from epiclime.schemas import CLEAN_WEATHER_COLUMNS, DISEASE_EVENT, WEATHER_ENRICHMENT_EVENT
 from epiclime.sources.topics import distinct_messages
 
 HISTORY_COLUMNS = ["partition", "offset", "country", "disease", "infection_rate", "event_time", "season"]
 
 
+def payloads(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Rows with a non-blank payload, its text in ``_text``.
+
+    Bytes become text once, inside a one-element ``explode``: the optimizer
+    inlines plain projections into pushed-down filters, which would validate
+    each payload's UTF-8 again for every reference.
+    """
+    return (
+        envelopes.select(*keep, F.explode(F.array(utf8_text(F.col("value")))).alias("_raw"))
+        .select(*keep, non_blank(F.col("_raw")).alias("_text"))
+        .where(F.col("_text").isNotNull())
+    )
+
+
 def decoded(envelopes: DataFrame, schema, *keep: str) -> DataFrame:
     """Non-blank payloads with their JSON decoded once into the struct ``_p``.
 
@@ -21,10 +36,8 @@ def decoded(envelopes: DataFrame, schema, *keep: str) -> DataFrame:
     does not push a filter on a generator's output below the generator, so
     the payload is parsed exactly once.
     """
-    return (
-        envelopes.select(*keep, payload_text(F.col("value")).alias("_text"))
-        .where(F.col("_text").isNotNull())
-        .select(*keep, F.explode(F.array(decode_json(F.col("_text"), schema))).alias("_p"))
+    return payloads(envelopes, *keep).select(
+        *keep, F.explode(F.array(decode_json(F.col("_text"), schema))).alias("_p")
     )
 
 
