@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="epiclime-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("epiclime-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
