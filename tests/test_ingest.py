@@ -213,3 +213,27 @@ def test_raw_to_results_matches_rules(spark, folder):
     expected = oracle.seasonal_rows(oracle.disease_profile(history), oracle.weather_profile(weather))
     actual = feeds.raw_to_results_job(spark, folder).drop("ingested_at").collect()
     assert_same_rows([tuple(r) for r in actual], expected)
+
+
+def test_case_files_split_across_tasks_keep_their_line_numbers(spark):
+    import tempfile
+
+    from epiclime.sources import read_case_files
+
+    # A large made-up case file, read in many small splits.
+    root = tempfile.mkdtemp(prefix="bigcases-")
+    folder = os.path.join(root, "landing", "cases", "dengue")
+    os.makedirs(folder)
+    lines = ["country,iso2,report_date,rate"] + [f"Land{i % 97},LD,2023-0{1 + i % 9}-1{i % 10},{i % 50}.5" for i in range(60000)]
+    lines[500] = lines[500] + "\r"
+    with open(os.path.join(folder, "dengue_00000.csv"), "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_case_files(spark, os.path.join(folder, "*.csv"))
+        assert got.rdd.getNumPartitions() > 10
+        rows = {r["line_no"]: r["line"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert rows == dict(enumerate(lines))
