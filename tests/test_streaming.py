@@ -208,3 +208,17 @@ def test_disease_monitor_values_as_sent(spark, odd):
     out = tempfile.mkdtemp(prefix="dvalues-")
     rows = run_monitor(spark, wh.table_path(odd, wh.DISEASE_TOPIC), "disease", out).collect()
     assert_same_rows([tuple(r) for r in rows], expected)
+
+
+def test_monitor_prints_to_the_console(spark, tiny):
+    from epiclime.sources import read_topic_stream
+    from epiclime.streaming.enrichment import run_until_caught_up
+    from epiclime.streaming.monitors import disease_monitor, start_monitor
+
+    out = tempfile.mkdtemp(prefix="console-")
+    decoded = disease_monitor(read_topic_stream(spark, wh.table_path(tiny, wh.DISEASE_TOPIC)))
+    query = start_monitor(decoded, f"{out}/checkpoint", trigger={"availableNow": True})
+    run_until_caught_up(query)
+    read = sum(p["numInputRows"] for p in query.recentProgress)
+    assert read == spark.read.parquet(wh.table_path(tiny, wh.DISEASE_TOPIC)).count()
+    assert os.listdir(f"{out}/checkpoint/commits")
