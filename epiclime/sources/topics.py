@@ -97,7 +97,10 @@ def streaming_distinct_messages(df: DataFrame, delay: str = "1 day") -> DataFram
 
     Landed copies also share the broker timestamp, so the timestamp joins the
     key and a watermark on it bounds the de-duplication state: a message's
-    key is forgotten ``delay`` after the newest broker time seen.
+    key is forgotten ``delay`` after the newest broker time seen, and a copy
+    arriving later than that is dropped as late. Spark's stateful
+    de-duplication has no map-side combine, so all copies of one message in
+    a trigger meet in one task; landed copies are normally a small share.
     """
     return df.withWatermark("timestamp", delay).dropDuplicates([*MESSAGE_ID, "timestamp"])
 
