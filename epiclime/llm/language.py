@@ -20,6 +20,8 @@ from epiclime.llm.common import bounded_sample, crc_remainder, slices, table
 
 UNKNOWN = "und"
 DIMENSIONS = 512
+#: A text with a smaller cosine resembles no learnt language. Short texts of a known one score low too.
+LEAST_SCORE = 0.03
 _LETTERS = 4096  # letters whose code points agree modulo this share a vector
 
 
@@ -84,8 +86,8 @@ def learn_profiles(docs: DataFrame, key: str, training_rows: int = 20_000) -> di
     return {lang: v / norm for lang, v in sorted(profiles.items()) if (norm := np.linalg.norm(v)) > 0}
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (all, if not given), ``lang_pred`` and ``score``, the cosine (0 to 1).
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] | None = None, into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The columns ``keep`` (all, if not given) and, named by ``into``, the language and its cosine (0 to 1).
 
     A null text or one without a letter is ``und`` with score 0, as is every
     text where no language has been learnt. Equal cosines give the first
@@ -93,8 +95,8 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] |
     """
     names = list(profiles)
     matrix = docs.sparkSession.sparkContext.broadcast(np.array([profiles[n] for n in names], np.float32).reshape(len(names), DIMENSIONS))
-    keep = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    keep = [c for c in keep or docs.columns if c not in into]
+    schema = docs.select(*keep).schema.add(into[0], "string").add(into[1], "double")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -110,14 +110,14 @@ def train(docs: DataFrame, labels: DataFrame, key: str, label: str, settings: Se
     return np.frombuffer(model[0].weights, np.float32) if model else np.zeros(buckets + 1, np.float32)
 
 
-def score(docs: DataFrame, weights: np.ndarray, keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (all, if not given) and ``score``: the likelihood (0 to 1) of label 1.
+def score(docs: DataFrame, weights: np.ndarray, keep: list[str] | None = None, name: str = "score") -> DataFrame:
+    """The columns ``keep`` (all, if not given) and ``name``: the likelihood (0 to 1) of label 1.
 
     A null or empty text gets the score of a text without features.
     """
     model = docs.sparkSession.sparkContext.broadcast(weights)  # of a fixed size
-    keep = [c for c in keep or docs.columns if c != "score"]
-    schema = docs.select(*keep).schema.add("score", "double")
+    keep = [c for c in keep or docs.columns if c != name]
+    schema = docs.select(*keep).schema.add(name, "double")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = model.value.astype(np.float64)
