@@ -73,14 +73,15 @@ def bands(n: int) -> list[tuple[int, int]]:
     return [(b, 0 if b < 0 else int(SMALL * 2 ** ((b + 1) / 2) / 6) + 2) for b in range(own, top + 1)]
 
 
-def signatures(hashes: np.ndarray) -> np.ndarray:
-    """PartEnum signatures of one set (sorted distinct hashes)."""
-    out = []
+def signatures(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """PartEnum signatures of one set (sorted distinct hashes), and the band of each."""
+    out, of = [], []
     for band, partitions in bands(len(hashes)):
         salt = np.uint64(band + 2)
         if not partitions:
             # Partitions in order, each with one shingle: n / 4 differences can't hit all of n / 4 + 1.
             out.append(mix(hashes[: len(hashes) // 4 + 1] * np.uint64(67) + salt))
+            of.append(np.full(len(out[-1]), band, np.int8))
             continue
         third = (mix(hashes) % np.uint64(3 * partitions)).astype(np.int64)
         sums = np.zeros(3 * partitions, np.uint64)
@@ -90,7 +91,8 @@ def signatures(hashes: np.ndarray) -> np.ndarray:
         for i, j in ((0, 1), (0, 2), (1, 2)):
             some = np.flatnonzero(used[:, i] | used[:, j])
             out.append(mix(mix(sums[some, i] + np.uint64(3 * i + j)) + sums[some, j] * np.uint64(31) + (some * 64 + band).astype(np.uint64)))
-    return np.concatenate(out).view(np.int64)
+            of.append(np.full(len(some), band, np.int8))
+    return np.concatenate(out).view(np.int64), np.concatenate(of)
 
 
 def _per_text(docs: DataFrame, columns: list[str], schema: str, make) -> DataFrame:
@@ -117,13 +119,13 @@ def _probe(batch, hashes, counts):
 def _sign(batch, hashes, counts):
     ends = np.cumsum(counts)
     signed = [signatures(hashes[e - c : e]) for e, c in zip(ends, counts)]
-    nodes = np.repeat(batch.column("node").to_numpy(), [len(s) for s in signed])
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(signed)), pa.array(nodes)], names=["signature", "node"])
+    nodes = np.repeat(batch.column("node").to_numpy(), [len(s) for s, _ in signed])
+    return pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(x)) for x in zip(*signed)), pa.array(nodes)], names=["signature", "band", "node"])
 
 
 def _carry(batch, hashes, counts):
     offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-    return pa.RecordBatch.from_arrays([batch.column("bucket"), batch.column("node"), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))], names=["bucket", "node", "shingles"])
+    return pa.RecordBatch.from_arrays([batch.column("buckets"), batch.column("node"), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))], names=["buckets", "node", "shingles"])
 
 
 def _link(table: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch | None:
@@ -174,14 +176,17 @@ def near_duplicate_texts(docs: DataFrame, key: str, text: str = "text") -> DataF
     def texts_of(rows: DataFrame) -> DataFrame:
         return own.join(F.broadcast(rows) if fits_broadcast(rows) else rows, "id")
 
-    signed = _per_text(texts_of(able), ["node"], "signature long, node long", _sign)
-    shared = signed.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    near = signed.join(shared, "signature").filter("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
-    families = connected_components(near)
-    members = reliable_checkpoint(able.join(families, "node").select("id", "node", F.col("component").alias("bucket")))
-
-    sets = _per_text(texts_of(members), ["bucket", "node"], "bucket long, node long, shingles array<long>", _carry)
-    links = compare_groups(sets, _link, "a long, b long", "size(shingles)", BLOCK_SHINGLES)
+    # Sets that share signatures form a family, in each band apart: a pair that links meets in one band.
+    signed = _per_text(texts_of(able), ["node"], "signature long, band byte, node long", _sign)
+    signed = signed.select("signature", "node", F.xxhash64("node", "band").alias("member"))
+    shared = signed.groupBy("signature").agg(F.min("member").alias("least"), F.max("member").alias("most")).filter("least < most")
+    near = reliable_checkpoint(signed.join(shared, "signature").select("member", "node", "least").distinct())
+    families = connected_components(near.select(F.col("member").alias("a"), F.col("least").alias("b")))
+    members = near.select("member", "node").distinct().join(families, F.col("member") == families["node"]).drop(families["node"])
+    members = reliable_checkpoint(members.groupBy("node").agg(F.collect_set("component").alias("buckets")).join(able, "node"))
+
+    sets = _per_text(texts_of(members), ["buckets", "node"], "buckets array<long>, node long, shingles array<long>", _carry)
+    links = compare_groups(sets.select(F.explode("buckets").alias("bucket"), "node", "shingles"), _link, "a long, b long", "size(shingles)", BLOCK_SHINGLES)
     classes = connected_components(links)
 
     joined = nodes.select("node", "id").join(classes, "node")
