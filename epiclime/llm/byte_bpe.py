@@ -61,7 +61,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", patter
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoding(ranks.value, pattern)
         for whole in batches:
-            for batch in slices(whole, text, 8 << 20):
+            for batch in slices(whole, text, 1 << 20):
                 ids = [np.array([i for p in pieces(t or "") for i in encoder.encode_ordinary(p)], "<u4") for t in batch.column(text).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c) for c in keep] + [pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
@@ -81,7 +81,7 @@ def decode_tokens(tokens: DataFrame, rank_file: str, pattern: str = SPLIT_PATTER
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoding(ranks.value, pattern)
         for whole in batches:
-            for batch in slices(whole, "token_ids", 8 << 20):
+            for batch in slices(whole, "token_ids", 1 << 20):
                 texts = [encoder.decode_bytes(np.frombuffer(x or b"", "<u4").tolist()) for x in batch.column("token_ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [pa.array(texts, pa.binary())], names=schema.names)
 

@@ -20,7 +20,7 @@ def crc_remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``max_bytes``.
 
     A single longer text forms a run of its own; texts are never cut.

@@ -35,7 +35,7 @@ def _letter_vectors() -> list[np.ndarray]:
 @lru_cache(maxsize=1)
 def _letter_numbers() -> np.ndarray:
     """For each code point its letter's row, or 0 for anything but a letter."""
-    points = np.arange(0x110000)
+    points = np.arange(0x110000, dtype=np.int32)
     letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
     return np.where(letter, 1 + points % (_LETTERS - 1), 0)
 
@@ -44,7 +44,7 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     """One vector of unit length for each text; zero for a text without a letter."""
     row, run = [], []
     for i, text in enumerate(texts):
-        letters = _letter_numbers()[np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "replace"), np.uint32)]
+        letters = _letter_numbers()[np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "replace"), np.uint32)].astype(np.int64)
         letters = letters[np.append(True, (letters[1:] != 0) | (letters[:-1] != 0))]  # one gap between words
         if letters.any():
             runs, n = np.unique((letters[:-2] * _LETTERS + letters[1:-1]) * _LETTERS + letters[2:], return_counts=True)

@@ -100,7 +100,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str, label: str, settings: Se
         for batch in batches:
             for i in range(batch.num_rows):
                 bucket, weight = (batch.column(c)[i].values.to_numpy() for c in ("bucket", "weight"))
-                rows.append((np.append(bucket, buckets), np.append(weight, np.float32(1)), batch.column("label")[i].as_py()))
+                rows.append((np.append(bucket, np.int32(buckets)), np.append(weight, np.float32(1)), batch.column("label")[i].as_py()))
         yield pa.RecordBatch.from_arrays([pa.array([_learn(rows, settings).tobytes()], pa.binary())], names=["weights"])
 
     kind = docs.schema[key].dataType.simpleString()
