@@ -52,9 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
-    ranks = byte_bpe.default_rank_file()
     rows = docs.select("doc_id", "source", "text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_documents(rows, ranks), ranks)
+    decoded = byte_bpe.encode_documents(rows, byte_bpe.default_rank_file(), decode=True)
     return decoded.select("doc_id", "source", "n_tokens", "token_ids", (F.sha2("decoded", 256) == F.col("digest")).alias("exact"))
 
 

@@ -47,26 +47,28 @@ def pieces(text: str, size: int = _PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids`` (little-endian unsigned 32-bit integers) to ``docs``.
 
     The text column itself is left out; ``decode_tokens`` gives it back. A null
-    or empty text has no tokens. Special tokens are never produced.
+    or empty text has no tokens. Special tokens are never produced. With
+    ``decode``, the ids are decoded again at once, into ``decoded``.
     """
     with open(rank_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
-    keep = [c for c in docs.columns if c not in (text, "n_tokens", "token_ids")]
-    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType())])
+    keep = [c for c in docs.columns if c not in (text, "n_tokens", "token_ids", "decoded")]
+    added = [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.BinaryType())]
+    schema = T.StructType([docs.schema[c] for c in keep] + (added if decode else added[:2]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoding(ranks.value, pattern)
         for whole in batches:
             for batch in slices(whole, text, 1 << 20):
                 ids = [np.array([i for p in pieces(t or "") for i in encoder.encode_ordinary(p)], "<u4") for t in batch.column(text).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c) for c in keep] + [pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
-                    names=schema.names,
-                )
+                columns = [batch.column(c) for c in keep] + [pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())]
+                if decode:
+                    columns.append(pa.array([encoder.decode_bytes(x.tolist()) for x in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.select(*keep, text).mapInArrow(encode, schema)
 
@@ -94,8 +96,7 @@ def default_rank_file() -> str:
 
 def token_digests_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the bytes they decode to."""
-    ranks = default_rank_file()
-    tokens = encode_documents(table(spark, warehouse, "documents").select("doc_id", "text"), ranks)
-    return decode_tokens(tokens, ranks).select(
+    docs = table(spark, warehouse, "documents").select("doc_id", "text")
+    return encode_documents(docs, default_rank_file(), decode=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

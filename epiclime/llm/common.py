@@ -34,6 +34,8 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 19) -> Iter
         size += n
     if start < batch.num_rows:
         yield batch.slice(start)
+    # Workers live on after a task, and so would the memory that this batch's results took.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
