@@ -32,6 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         app = spark.sparkContext.applicationId
         if app not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="epiclime-")
@@ -78,21 +80,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over the cluster's cores.
-
-    A large table arrives in thousands of file splits and is returned as
-    is. A table landed as a few large row groups would otherwise be parsed
-    by one task; it is round-robin repartitioned to the default parallelism
-    first, which costs one shuffle of a small input.
-    """
-    cores = cluster_cores(df.sparkSession)
-    try:
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if parts >= cores:
-        return df
-    return df.repartition(cores)

@@ -45,12 +45,14 @@ def is_json_object(text: Column) -> Column:
 
     The text is parsed against a schema with no data fields, so wrongly typed
     fields cannot flag it; only malformed or truncated text sets the corrupt
-    record column. Non-object JSON (``null``, arrays, scalars) fails the
+    record column. It is parsed as the only element of an array, so that text
+    or a second object behind it counts as malformed. Non-object JSON (``null``, arrays, scalars) fails the
     leading-brace test.
     """
     parsed = F.from_json(
-        text,
-        _SYNTAX_ONLY,
+        F.concat(F.lit("["), text, F.lit("]")),
+        T.ArrayType(_SYNTAX_ONLY),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
     )
-    return text.rlike(r"^\s*\{") & parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    one = F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+    return text.rlike(r"^\s*\{") & one & F.get(parsed, F.lit(0))[_CORRUPT].isNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,5 +54,14 @@ def whole_text_match(c: Column, argument: str) -> Column:
 
 
 def pattern_match(c: Column, pattern: str) -> Column:
-    """Case-insensitive regular expression that must match the whole value."""
-    return c.rlike(f"(?iu)^(?:{pattern.strip()})$")
+    """Case-insensitive regular expression that must match the whole value.
+
+    A pattern whose parentheses don't balance by themselves is an error.
+    """
+    pattern = pattern.strip()
+    try:
+        re.compile(pattern)
+    except re.error as e:
+        if "parenthesis" in str(e) or "subpattern" in str(e):
+            raise ValueError(f"invalid pattern {pattern!r}: {e}") from e
+    return c.rlike(rf"(?iu)\A(?:{pattern})\z")

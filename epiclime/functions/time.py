@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # an optional fraction, then optionally a zone Z, +hh, +hhmm or +hh:mm.
 ISO_TIMESTAMP = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
 _HAS_ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)$"
 
 MICROS_PER_HOUR = 3600 * 1_000_000
@@ -38,7 +38,8 @@ def parse_event_time(text: Column) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as a TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def utc_month(ts: Column) -> Column:

@@ -43,6 +43,7 @@ def page_size(limit: object = None) -> int:
     if isinstance(limit, (int, float)):
         if limit != limit:
             return DEFAULT_PAGE
+        limit = max(-1, min(limit, MAX_PAGE))  # infinities too
         n = int(limit)
     else:
         m = re.match(r"\s*([+-]?\d+)", str(limit))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiclime.config import spread
 from epiclime.sources import (
     read_case_lines,
     read_gazetteer,
@@ -28,19 +27,19 @@ def table_path(warehouse: str, table: str) -> str:
 
 
 def weather_topic(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spread(read_topic(spark, table_path(warehouse, WEATHER_TOPIC)))
+    return read_topic(spark, table_path(warehouse, WEATHER_TOPIC))
 
 
 def disease_topic(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spread(read_topic(spark, table_path(warehouse, DISEASE_TOPIC)))
+    return read_topic(spark, table_path(warehouse, DISEASE_TOPIC))
 
 
 def case_lines(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spread(read_case_lines(spark, table_path(warehouse, CASE_LINES)))
+    return read_case_lines(spark, table_path(warehouse, CASE_LINES))
 
 
 def responses(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spread(read_responses(spark, table_path(warehouse, RESPONSES)))
+    return read_responses(spark, table_path(warehouse, RESPONSES))
 
 
 def locations(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -92,17 +92,15 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def streaming_distinct_messages(df: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Streaming form of :func:`distinct_messages`.
-
-    Landed copies also share the broker timestamp, so the timestamp joins the
-    key and a watermark on it bounds the de-duplication state: a message's
-    key is forgotten ``delay`` after the newest broker time seen, and a copy
-    arriving later than that is dropped as late. Spark's stateful
-    de-duplication has no map-side combine, so all copies of one message in
-    a trigger meet in one task; landed copies are normally a small share.
+def streaming_distinct_messages(df: DataFrame) -> DataFrame:
+    """Streaming form of :func:`distinct_messages`: no message is lost, however late it lands.
+
+    The state keeps the id of every message seen, so that a copy is known
+    whenever it arrives. A watermark would bound it, but Spark then drops
+    every message behind it, not only copies. Run long-lived streams on the
+    RocksDB state store, which keeps the ids on disk.
     """
-    return df.withWatermark("timestamp", delay).dropDuplicates([*MESSAGE_ID, "timestamp"])
+    return df.dropDuplicates(list(MESSAGE_ID))
 
 
 def write_topic(

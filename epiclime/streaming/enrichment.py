@@ -140,10 +140,10 @@ class EnrichmentBatchWriter:
             touched.unpersist()
 
 
-def enrichment_events(weather_stream: DataFrame, profile: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+def enrichment_events(weather_stream: DataFrame, profile: DataFrame) -> DataFrame:
     """Clean weather events of countries with disease history, one per message."""
     events = with_history(normalise_weather(weather_stream), disease_countries(profile))
-    return streaming_distinct_messages(events, dedupe_delay)
+    return streaming_distinct_messages(events)
 
 
 def start_enrichment(
@@ -153,7 +153,6 @@ def start_enrichment(
     checkpoint_path: str,
     partials_path: str | None = None,
     window_hours: int = 1,
-    dedupe_delay: str = "1 day",
     trigger: dict | None = None,
     result_format: str = "parquet",
     result_options: dict[str, str] | None = None,
@@ -170,7 +169,7 @@ def start_enrichment(
         profile, result_path, partials_path, window_hours, result_format, result_options
     )
     stream = (
-        enrichment_events(weather_stream, profile, dedupe_delay)
+        enrichment_events(weather_stream, profile)
         .writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint_path)
     )

@@ -20,16 +20,16 @@ from epiclime.sources.topics import streaming_distinct_messages
 from epiclime.streaming.common import with_trigger
 
 
-def weather_monitor(envelopes: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+def weather_monitor(envelopes: DataFrame) -> DataFrame:
     """Every weather message's readings exactly as sent, one row per message."""
-    return streaming_distinct_messages(decode_weather_readings(envelopes), dedupe_delay).select(
+    return streaming_distinct_messages(decode_weather_readings(envelopes)).select(
         *WEATHER_MONITOR_COLUMNS
     )
 
 
-def disease_monitor(envelopes: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+def disease_monitor(envelopes: DataFrame) -> DataFrame:
     """Disease messages with a non-blank country, values as sent, one row per message."""
-    return streaming_distinct_messages(decode_disease_events(envelopes), dedupe_delay).select(
+    return streaming_distinct_messages(decode_disease_events(envelopes)).select(
         *DISEASE_MONITOR_COLUMNS
     )
 
