@@ -29,7 +29,7 @@ _MARKS = set(
     " recommended popup modal overlay dialog search widget toolbar skip".split()
 )
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DECLARATION = re.compile(r"<!(?!--)[^>]*>|<\?[^>]*>")
+_DECLARATION = re.compile(r"<(?:!(?!--)|\?)[^>]*(?:>|\Z)")
 
 
 def stable_hash(*parts: object) -> int:
