@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import PySparkValueError
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,5 +64,5 @@ def pattern_match(c: Column, pattern: str) -> Column:
         re.compile(pattern)
     except re.error as e:
         if "parenthesis" in str(e) or "subpattern" in str(e):
-            raise ValueError(f"invalid pattern {pattern!r}: {e}") from e
+            raise PySparkValueError(f"invalid pattern {pattern!r}: {e}") from e
     return c.rlike(rf"(?iu)\A(?:{pattern})\z")
