@@ -34,10 +34,35 @@ def decode_json(text: Column, schema: T.StructType) -> Column:
 
     Absent or wrongly typed fields are null while the other fields survive;
     ``NaN`` and ``Infinity`` tokens are accepted for doubles; extra fields are
-    ignored. Text that is not a JSON object decodes to null, whose fields all
-    read as null.
+    ignored. Text that is not one whole JSON object decodes to null, whose
+    fields all read as null. The text is parsed as the only field of an outer
+    object, since Spark's parser otherwise stops after the first value and
+    accepts whatever follows it.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    outer = T.StructType([T.StructField("v", schema)])
+    whole = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.from_json(whole, outer, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})["v"]
+
+
+# How a JSON number, boolean, object or array reads when a text field holds one.
+_NOT_TEXT = r"^(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|[+-]?(?:NaN|Infinity|INF)|[{\[](?s:.*))\z"
+
+
+def typed_field(parsed: Column, text: Column, field: T.StructField) -> Column:
+    """A decoded top-level field, or null when the text held another JSON type.
+
+    Spark reads numbers and objects into text fields, and the quoted words
+    ``"NaN"`` and ``"Infinity"`` into number fields. Only values that look
+    like one of these are checked against the text.
+    """
+    value = parsed[field.name]
+    quoted = text.rlike(rf'"{field.name}"\s*:\s*"')
+    if isinstance(field.dataType, T.StringType):
+        return F.when(~value.rlike(_NOT_TEXT) | quoted, value)
+    if isinstance(field.dataType, T.DoubleType):
+        odd = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+        return F.when(~odd | ~quoted, value)
+    return value
 
 
 def is_json_object(text: Column) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiclime.functions import decode_json, normalise_country, parse_event_time, season_of, utc_month
+from epiclime.functions import decode_json, normalise_country, parse_event_time, season_of, typed_field, utc_month
 from epiclime.functions.json import non_blank, utf8_text
-from epiclime.schemas import CLEAN_WEATHER_COLUMNS, DISEASE_EVENT, WEATHER_ENRICHMENT_EVENT
+from epiclime.schemas import CLEAN_WEATHER_COLUMNS, DISEASE_EVENT, MESSAGE_ID, WEATHER_ENRICHMENT_EVENT
 from epiclime.sources.topics import distinct_messages
 
 HISTORY_COLUMNS = ["partition", "offset", "country", "disease", "infection_rate", "event_time", "season"]
@@ -36,9 +36,11 @@ def decoded(envelopes: DataFrame, schema, *keep: str) -> DataFrame:
     does not push a filter on a generator's output below the generator, so
     the payload is parsed exactly once.
     """
-    return payloads(envelopes, *keep).select(
-        *keep, F.explode(F.array(decode_json(F.col("_text"), schema))).alias("_p")
+    parsed = payloads(envelopes, *keep).select(
+        *keep, "_text", F.explode(F.array(decode_json(F.col("_text"), schema))).alias("_raw")
     )
+    fields = [typed_field(F.col("_raw"), F.col("_text"), f).alias(f.name) for f in schema.fields]
+    return parsed.select(*keep, F.struct(*fields).alias("_p"))
 
 
 def tag_season(df: DataFrame, time_col: str = "event_time") -> DataFrame:
@@ -81,19 +83,19 @@ def weather_clean(envelopes: DataFrame) -> DataFrame:
     return distinct_messages(normalise_weather(envelopes)).select(*CLEAN_WEATHER_COLUMNS)
 
 
-def normalise_disease(envelopes: DataFrame) -> DataFrame:
+def normalise_disease(envelopes: DataFrame, *keep: str) -> DataFrame:
     """Decode and validate disease messages, without de-duplication.
 
     Needs a non-empty normalised country and a parsed time; a null disease or
-    rate passes, and disease case is kept.
+    rate passes, and disease case is kept. ``keep`` names further envelope
+    columns to carry along.
     """
     p = F.col("_p")
     events = (
-        decoded(envelopes, DISEASE_EVENT, "topic", "partition", "offset")
+        decoded(envelopes, DISEASE_EVENT, *MESSAGE_ID, *keep)
         .select(
-            "topic",
-            "partition",
-            "offset",
+            *MESSAGE_ID,
+            *keep,
             normalise_country(p["country"]).alias("country"),
             p["disease"].alias("disease"),
             p["infection_rate"].alias("infection_rate"),

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epiclime.functions import (
     fallback_label,
@@ -120,3 +121,27 @@ def test_json_object_detection(spark):
 def test_page_size(arg, expected):
     assert page_size(arg) == expected
     assert not math.isnan(page_size(arg))
+
+
+def test_decoding_keeps_only_values_of_the_declared_type(spark):
+    from epiclime.operators.clean import decoded
+
+    # Payloads made up for the test: wrong types, and text behind the object.
+    payloads = [
+        ('{"country":"x","rate":1.5}', "x", 1.5),
+        ('{"country":"5","rate":-2}', "5", -2.0),
+        ('{"country":5,"rate":"1"}', None, None),
+        ('{"country":true}', None, None),
+        ('{"country":{"a":1},"rate":2}', None, 2.0),
+        ('{"country":["a"],"rate":2}', None, 2.0),
+        ('{"country":"[a]","rate":"NaN"}', "[a]", None),
+        ('{"country":"x","rate":"-Infinity"}', "x", None),
+        ('{"country":"x","rate":Infinity}', "x", float("inf")),
+        ('{"country":"x"} junk', None, None),
+        ('{"country":"x"}{"country":"y"}', None, None),
+        ("[1]", None, None),
+    ]
+    schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("rate", T.DoubleType())])
+    df = spark.createDataFrame([(i, p[0].encode()) for i, p in enumerate(payloads)], "i int, value binary")
+    rows = decoded(df, schema, "i").select("i", F.col("_p.*")).orderBy("i").collect()
+    assert [(r["country"], r["rate"]) for r in rows] == [p[1:] for p in payloads]
