@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiclime.config import DEFAULT_BROADCAST_ROW_LIMIT, fits_broadcast
+from epiclime.config import DEFAULT_BROADCAST_ROW_LIMIT, fits_broadcast, reliable_checkpoint
 
 # Target false-positive rate of the country Bloom filter.
 DEFAULT_FPP = 0.01
@@ -42,18 +43,9 @@ def bloom_parameters(n_items: int, fpp: float = DEFAULT_FPP) -> tuple[int, int]:
     return bits, hashes
 
 
-def _bit_positions(keys: DataFrame, col: str, bits: int, hashes: int) -> DataFrame:
-    """One row per (key, hash function) with its bit position, word and bit."""
-    pos = F.pmod(F.xxhash64(F.col("_h"), F.col(col)), F.lit(bits))
-    return (
-        keys.select(col, F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))).alias("_h"))
-        .withColumn("_pos", pos)
-        .select(
-            col,
-            F.floor(F.col("_pos") / 64).cast("long").alias("word"),
-            F.pmod(F.col("_pos"), F.lit(64)).cast("int").alias("bit"),
-        )
-    )
+def _bit_position(key: Column, hash_no: Column | int, bits: int) -> Column:
+    """The bit that hash function ``hash_no`` gives ``key``."""
+    return F.pmod(F.xxhash64(F.lit(hash_no).cast("int"), key), F.lit(bits).cast("long"))
 
 
 def build_bloom_sketch(keys: DataFrame, col: str = "country", fpp: float = DEFAULT_FPP) -> DataFrame:
@@ -65,13 +57,14 @@ def build_bloom_sketch(keys: DataFrame, col: str = "country", fpp: float = DEFAU
     on every row. Words are OR-ed together by a grouped aggregate, so the
     build is distributed.
     """
-    distinct = keys.select(col).where(F.col(col).isNotNull()).distinct()
+    distinct = reliable_checkpoint(keys.select(col).where(F.col(col).isNotNull()).distinct())
     n = distinct.count()
     bits, hashes = bloom_parameters(n, fpp)
     return (
-        _bit_positions(distinct, col, bits, hashes)
-        .groupBy("word")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+        distinct.select(col, F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))).alias("_h"))
+        .select(_bit_position(F.col(col), F.col("_h"), bits).alias("_pos"))
+        .groupBy(F.expr("_pos div 64").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_pos % 64 as int))")).alias("bits"))
         .select(
             "word",
             "bits",
@@ -83,38 +76,38 @@ def build_bloom_sketch(keys: DataFrame, col: str = "country", fpp: float = DEFAU
     )
 
 
-def might_contain(candidates: DataFrame, sketch: DataFrame, col: str = "country") -> DataFrame:
-    """The distinct candidate values that the sketch may contain (no false negatives).
+def might_contain(key: Column, sketch: DataFrame) -> Column:
+    """True where the sketch may contain ``key``; never false for a member, null for null.
 
-    Each candidate's bit positions are joined to the sketch's words on the
-    word index; a candidate passes when all of its bits are set. Works on
-    distinct values, so the cost follows the number of countries, not rows.
+    The sketch's words become one constant array (10 bits a country at 1%),
+    so the test is a plain column: it adds no join and no pass over the data,
+    and filters streams too. An empty sketch contains nothing.
     """
-    params = sketch.select("num_bits", "num_hashes").limit(1).collect()
-    if not params:
-        return candidates.select(col).where(F.lit(False))
-    bits, hashes = int(params[0]["num_bits"]), int(params[0]["num_hashes"])
-    distinct = candidates.select(col).where(F.col(col).isNotNull()).distinct()
-    words = sketch.select("word", "bits")
-    if fits_broadcast(words):
-        words = F.broadcast(words)
-    probes = _bit_positions(distinct, col, bits, hashes).join(words, "word", "left")
-    bit_set = F.coalesce(F.bit_get(F.col("bits"), F.col("bit")) == 1, F.lit(False))
-    return (
-        probes.groupBy(col)
-        .agg(F.count_if(bit_set).alias("_set"))
-        .where(F.col("_set") == hashes)
-        .select(col)
-    )
+    rows = sketch.select("word", "bits", "num_bits", "num_hashes").collect()
+    if not rows:
+        return F.lit(False)
+    bits, hashes = int(rows[0]["num_bits"]), int(rows[0]["num_hashes"])
+    words = ["0"] * (bits // 64 + 1)
+    for row in rows:
+        words[row["word"]] = str(row["bits"])
+    table = F.split(F.lit(",".join(words)), ",").cast("array<bigint>")
+
+    def is_set(h: int) -> Column:
+        position = _bit_position(key, h, bits)
+        word = F.get(table, F.floor(position / 64).cast("int"))
+        return F.bit_get(word, F.pmod(position, F.lit(64)).cast("int")) == 1
+
+    return F.when(key.isNotNull(), reduce(Column.__and__, [is_set(h) for h in range(hashes)]))
 
 
-def bloom_prefilter(weather: DataFrame, sketch: DataFrame, col: str = "country") -> DataFrame:
-    """Weather rows whose country may have disease history, by the Bloom filter.
+def bloom_prefilter(weather: DataFrame, countries: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Weather rows whose country may have disease history, by a Bloom filter of ``countries``.
 
     All rows of one country are kept or dropped together; null countries are
-    dropped. False positives are removed later by the seasonal join.
+    dropped. False positives are removed later by the seasonal join. Beyond
+    ``max_rows`` countries the filter is too large to send to every task, and
+    the exact semi-join does the work. Works on batches and streams.
     """
-    # The matching countries are few; keeping them lets the size check and the
-    # semi-join share one pass over the weather for the candidates.
-    maybe = might_contain(weather, sketch, col).persist()
-    return semi_join_small(weather, maybe, col)
+    if not fits_broadcast(countries, max_rows):
+        return with_history(weather, countries, max_rows)
+    return weather.where(might_contain(F.col("country"), build_bloom_sketch(countries)))

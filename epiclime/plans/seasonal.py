@@ -46,6 +46,14 @@ def profile_snapshot(disease_envelopes: DataFrame) -> DataFrame:
     return require_rows(profile, "disease history")
 
 
+def country_snapshot(disease_envelopes: DataFrame) -> DataFrame:
+    """The countries with disease history, read once and materialised.
+
+    Copies of a message do not change the set, so they are not collapsed first.
+    """
+    return reliable_checkpoint(disease_countries(normalise_disease(disease_envelopes)))
+
+
 def prefiltered_weather(
     weather_envelopes: DataFrame, countries: DataFrame, columns: list[str] | None = None
 ) -> DataFrame:
@@ -113,17 +121,17 @@ def seasonal_analysis_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def hourly_seasonal_analysis_job(spark: SparkSession, warehouse: str, window_hours: int = 1) -> DataFrame:
-    """Backfill the hourly enrichment batches into a result table partitioned by batch.
+    """Backfill the hourly enrichment batches into a new result table partitioned by batch.
 
-    Returns the rows it wrote (kept in memory and on local disk), rather than
+    Returns the rows it wrote, from the shared checkpoint folder, rather than
     listing the thousands of batch folders it just created.
     """
     result = hourly_seasonal_analysis(
         wh.weather_topic(spark, warehouse), wh.disease_topic(spark, warehouse), window_hours
     )
     path = run_folder(spark, "hourly_seasonal_analysis") + "/results"
-    result = result.persist()
-    write_batches(result, path)
+    result = reliable_checkpoint(result)
+    write_batches(result, path, replace=False)
     return result
 
 
@@ -136,7 +144,7 @@ def disease_profile_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def disease_countries_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return disease_countries(disease_history(wh.disease_topic(spark, warehouse)))
+    return disease_countries(normalise_disease(wh.disease_topic(spark, warehouse)))
 
 
 def weather_clean_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -149,24 +157,22 @@ def weather_profile_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def weather_with_history_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    countries = disease_countries(disease_history(wh.disease_topic(spark, warehouse)))
+    countries = country_snapshot(wh.disease_topic(spark, warehouse))
     return prefiltered_weather(wh.weather_topic(spark, warehouse), countries)
 
 
 def country_bloom_sketch_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    countries = disease_countries(disease_history(wh.disease_topic(spark, warehouse)))
-    return build_bloom_sketch(countries)
+    return build_bloom_sketch(disease_countries(normalise_disease(wh.disease_topic(spark, warehouse))))
 
 
 def weather_bloom_prefilter_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Bloom-filter prefilter: the sketch is built once and reused by the probe.
+    """Bloom-filter prefilter in one pass over each topic.
 
     As with the exact prefilter, rows are filtered before de-duplication so
     that only candidates reach the shuffle.
     """
-    countries = disease_countries(disease_history(wh.disease_topic(spark, warehouse)))
-    sketch = reliable_checkpoint(build_bloom_sketch(countries))
-    events = bloom_prefilter(normalise_weather(wh.weather_topic(spark, warehouse)), sketch)
+    countries = country_snapshot(wh.disease_topic(spark, warehouse))
+    events = bloom_prefilter(normalise_weather(wh.weather_topic(spark, warehouse)), countries)
     return distinct_messages(events).select(*CLEAN_WEATHER_COLUMNS)
 
 

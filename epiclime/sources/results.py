@@ -29,6 +29,15 @@ _TYPES = {
 }
 
 
+def _log_field(name: str) -> T.StructField:
+    # Spark's name for the value of a column in files written before it existed.
+    default = {"EXISTS_DEFAULT": repr(_DEFAULTS[name])} if name in _DEFAULTS else None
+    return T.StructField(name, _TYPES[name], True, default)
+
+
+_LOG_SCHEMA = T.StructType([_log_field(name) for name in LOG_COLUMNS])
+
+
 def result_log_scan(log: DataFrame) -> DataFrame:
     """Give any export of the result store the one fixed schema.
 
@@ -48,13 +57,23 @@ def result_log_scan(log: DataFrame) -> DataFrame:
 
 
 def read_result_log(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Read an export of the result store with the read-side defaults applied."""
-    return result_log_scan(spark.read.options(**options).format(fmt).load(path))
+    """Read exports of the result store with the read-side defaults applied.
+
+    A Parquet folder may mix older files that lack columns with newer ones:
+    the reader fills a column absent from a file with the column's default
+    for the rows of that file alone.
+    """
+    if fmt != "parquet":
+        return result_log_scan(spark.read.options(**options).format(fmt).load(path))
+    return spark.read.options(**options).schema(_LOG_SCHEMA).parquet(path)
 
 
-def write_batches(results: DataFrame, path: str, partition_col: str = "batch_id") -> None:
+def write_batches(results: DataFrame, path: str, partition_col: str = "batch_id", replace: bool = True) -> None:
     """Write rows partitioned by batch, replacing only the batches present.
 
+    With ``replace=False`` the table must be new; a backfill writes this way,
+    which spares the driver the swap of every batch's folder.
+
     Dynamic partition overwrite makes a retried batch replace its own rows
     instead of adding a second copy; batches absent from ``results`` are
     left untouched, and an empty input changes nothing. Rows are first
@@ -64,12 +83,10 @@ def write_batches(results: DataFrame, path: str, partition_col: str = "batch_id"
     execution from coalescing the writers into a single task.
     """
     clustered = results.repartitionByRange(cluster_cores(results.sparkSession), partition_col)
-    (
-        clustered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    writer = clustered.write.partitionBy(partition_col)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 _DISCOVERY_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from epiclime.operators.membership import bloom_parameters, build_bloom_sketch, might_contain
 from epiclime.plans import reporting, seasonal, warehouse as wh
 
@@ -31,10 +33,11 @@ def test_bloom_filter_has_no_false_negatives_and_meets_its_target(spark):
     # Keys made up for the test.
     members = spark.range(2000).selectExpr("concat('member-', id) AS country")
     others = spark.range(4000).selectExpr("concat('other-', id) AS country")
-    sketch = build_bloom_sketch(members).persist()
+    sketch = build_bloom_sketch(members)
     bits, hashes = bloom_parameters(2000, 0.01)
     first = sketch.first()
     assert (first["num_bits"], first["num_hashes"], first["num_items"]) == (bits, hashes, 2000)
-    assert might_contain(members, sketch).count() == 2000
-    false_positives = might_contain(others, sketch).count()
+    found = might_contain(F.col("country"), sketch)
+    assert members.where(found).count() == 2000
+    false_positives = others.where(found).count()
     assert false_positives <= 0.02 * 4000
