@@ -242,7 +242,8 @@ def country_coverage(
     """
     names = gazetteer.select("name", wide_normalise(F.col("name")).alias("_norm"))
     known = names.select("_norm").where(F.col("_norm") != "").distinct()
-    if fits_broadcast(known, max_rows):
+    small = fits_broadcast(known, max_rows)
+    if small:
         known = F.broadcast(known)
     present = (
         log.select(wide_normalise(F.col("country")).alias("_norm"))
@@ -251,7 +252,7 @@ def country_coverage(
         .join(known, "_norm", "left_semi")
         .withColumn("_hit", F.lit(True))
     )
-    if fits_broadcast(present, max_rows):
+    if small:
         present = F.broadcast(present)
     if selects_country(selected):
         is_selected = F.col("_norm") == wide_normalise(F.lit(selected))

@@ -186,36 +186,50 @@ def dashboard_page(
     return result
 
 
-def dashboard_kpis_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return dashboard_kpis(wh.result_log(spark, warehouse))
+def dashboard_kpis_job(
+    spark: SparkSession, warehouse: str, limit: object = None, country: str | None = None
+) -> DataFrame:
+    return dashboard_kpis(wh.result_log(spark, warehouse), limit, country)
 
 
-def dashboard_infection_ranking_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return dashboard_infection_ranking(wh.result_log(spark, warehouse))
+def dashboard_infection_ranking_job(
+    spark: SparkSession, warehouse: str, limit: object = None, country: str | None = None
+) -> DataFrame:
+    return dashboard_infection_ranking(wh.result_log(spark, warehouse), limit, country)
 
 
-def dashboard_humidity_donut_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return dashboard_humidity_donut(wh.result_log(spark, warehouse))
+def dashboard_humidity_donut_job(
+    spark: SparkSession, warehouse: str, limit: object = None, country: str | None = None
+) -> DataFrame:
+    return dashboard_humidity_donut(wh.result_log(spark, warehouse), limit, country)
 
 
-def dashboard_world_map_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return dashboard_world_map(wh.gazetteer(spark, warehouse), wh.result_log(spark, warehouse))
+def dashboard_world_map_job(
+    spark: SparkSession, warehouse: str, limit: object = None, country: str | None = None
+) -> DataFrame:
+    return dashboard_world_map(wh.gazetteer(spark, warehouse), wh.result_log(spark, warehouse), limit, country)
 
 
-def dashboard_table_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return dashboard_table(wh.result_log(spark, warehouse))
+def dashboard_table_job(
+    spark: SparkSession, warehouse: str, limit: object = None, country: str | None = None
+) -> DataFrame:
+    return dashboard_table(wh.result_log(spark, warehouse), limit, country)
 
 
-def dashboard_scatter_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return dashboard_scatter(wh.result_log(spark, warehouse))
+def dashboard_scatter_job(
+    spark: SparkSession, warehouse: str, limit: object = None, country: str | None = None
+) -> DataFrame:
+    return dashboard_scatter(wh.result_log(spark, warehouse), limit, country)
 
 
-def dashboard_country_options_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return dashboard_country_options(wh.result_log(spark, warehouse))
+def dashboard_country_options_job(spark: SparkSession, warehouse: str, limit: object = None) -> DataFrame:
+    return dashboard_country_options(wh.result_log(spark, warehouse), limit)
 
 
-def dashboard_page_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    return dashboard_page(spark, wh.gazetteer(spark, warehouse), wh.result_log(spark, warehouse))
+def dashboard_page_job(
+    spark: SparkSession, warehouse: str, limit: object = None, country: str | None = None
+) -> DataFrame:
+    return dashboard_page(spark, wh.gazetteer(spark, warehouse), wh.result_log(spark, warehouse), limit, country)
 
 
 # Reference SQL ---------------------------------------------------------------

@@ -66,3 +66,25 @@ def test_read_defaults_fill_only_absent_columns(spark):
     assert row["avg_infection_rate"] is None and row["avg_pressure"] == 0.0
     assert row["humidity_level"] == "" and row["weather_stress_index"] == 0 and row["ingested_at"] is None
     assert row["avg_humidity"] != row["avg_humidity"]
+
+
+def test_read_defaults_apply_to_each_file_of_a_mixed_export(spark, tmp_path):
+    from epiclime.sources.results import read_result_log
+
+    # Two exports made up for the test: the older one lacks the level and the stress index.
+    old = "doc_id string, country string, avg_infection_rate double"
+    new = old + ", humidity_level string, weather_stress_index int"
+    spark.createDataFrame([("a", "x", 1.0)], old).write.mode("append").parquet(str(tmp_path / "log"))
+    rows = [("b", "y", 2.0, "High", 3), ("c", "z", None, None, None)]
+    spark.createDataFrame(rows, new).write.mode("append").parquet(str(tmp_path / "log"))
+    got = read_result_log(spark, str(tmp_path / "log")).orderBy("doc_id").select(*[f.split()[0] for f in new.split(", ")])
+    assert [tuple(r) for r in got.collect()] == [("a", "x", 1.0, "", 0), *rows]
+
+
+def test_dashboard_jobs_take_a_limit_and_a_country(spark, tiny):
+    country = reporting.country_list_job(spark, tiny).first()["country"]
+    table = reporting.dashboard_table_job(spark, tiny, limit=3, country=country).collect()
+    assert len(table) <= 3 and {r["country"].lower() for r in table} == {country.lower()}
+    assert reporting.dashboard_kpis_job(spark, tiny, 2).first()["total"] == 2
+    selected = reporting.dashboard_world_map_job(spark, tiny, country=country).where("is_selected").collect()
+    assert all(r["name"].strip().lower() == country.strip().lower() for r in selected)
