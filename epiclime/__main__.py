@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiclime.plans import feeds, reporting, seasonal
+from epiclime.plans import feeds, reporting, seasonal, surveillance
 from epiclime.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -51,6 +51,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "report_table": reporting.report_table_job,
     "country_coverage": reporting.country_coverage_job,
     "weather_infection_correlation": reporting.weather_infection_correlation_job,
+    "current_status": surveillance.current_status_job,
+    "result_log_without_retries": surveillance.result_log_without_retries_job,
+    "weather_feed_gaps": surveillance.weather_feed_gaps_job,
+    "disease_history_drift": surveillance.disease_history_drift_job,
+    "case_weather_exposure": surveillance.case_weather_exposure_job,
+    "infection_rate_forecast": surveillance.infection_rate_forecast_job,
+    "weather_prefilter_stream": streams.weather_prefilter_stream_job,
     "dashboard_page": reporting.dashboard_page_job,
 }
 

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiclime.config import run_folder
+from epiclime.operators.clean import normalise_weather, require_rows
 from epiclime.operators.decode import DISEASE_MONITOR_COLUMNS, WEATHER_MONITOR_COLUMNS
 from epiclime.operators.ingest import accepted_readings, check_responses, clean_case_lines
+from epiclime.operators.membership import bloom_prefilter
 from epiclime.plans import warehouse as wh
-from epiclime.plans.seasonal import profile_snapshot
-from epiclime.schemas import CASE_LINE, CASE_EVENT_COLUMNS, FEED_WEATHER_COLUMNS, LANDED_RESPONSE
+from epiclime.plans.seasonal import country_snapshot, profile_snapshot
+from epiclime.schemas import CASE_LINE, CASE_EVENT_COLUMNS, CLEAN_WEATHER_COLUMNS, FEED_WEATHER_COLUMNS, LANDED_RESPONSE
 from epiclime.sources import read_topic_stream
-from epiclime.sources.topics import as_glob
+from epiclime.sources.topics import as_glob, streaming_distinct_messages
 from epiclime.streaming.common import read_or_empty
 from epiclime.streaming.enrichment import enrichment_result_schema, run_until_caught_up, start_enrichment
 from epiclime.streaming.feeds import start_case_feed, start_weather_feed
@@ -83,6 +85,28 @@ def disease_monitor_stream_job(spark: SparkSession, warehouse: str) -> DataFrame
     )
 
 
+def run_prefilter(spark: SparkSession, weather_source: str, disease_envelopes: DataFrame, out: str) -> DataFrame:
+    """Pass on clean weather events whose country may have disease history, until caught up.
+
+    The countries are read once, at start, and an empty set is an error. A
+    restart with the same ``out`` resumes from the checkpoint.
+    """
+    countries = require_rows(country_snapshot(disease_envelopes), "disease history")
+    events = bloom_prefilter(normalise_weather(read_topic_stream(spark, weather_source)), countries)
+    kept = streaming_distinct_messages(events).select(*CLEAN_WEATHER_COLUMNS)
+    run_until_caught_up(start_monitor(kept, f"{out}/checkpoint", sink_path=f"{out}/rows", trigger=CAUGHT_UP))
+    return read_or_empty(spark, f"{out}/rows", kept.schema).select(*CLEAN_WEATHER_COLUMNS)
+
+
+def weather_prefilter_stream_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    return run_prefilter(
+        spark,
+        wh.table_path(warehouse, wh.WEATHER_TOPIC),
+        wh.disease_topic(spark, warehouse),
+        run_folder(spark, "weather_prefilter_stream"),
+    )
+
+
 def run_weather_feed(spark: SparkSession, responses_source: str, locations: DataFrame, out: str) -> DataFrame:
     """Run the weather feed over landed responses until caught up; return the published readings."""
     stream = spark.readStream.schema(LANDED_RESPONSE).parquet(as_glob(responses_source))
