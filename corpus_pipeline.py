@@ -29,12 +29,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, warehouse: str) -> Dat
 def keep_known_languages(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
     """Drop documents without a letter, or unlike every language that the documents are marked with.
 
-    Null and empty texts go here. Without any marked document, all with a letter are unknown too.
+    Null and empty texts go here. Texts too short to be judged stay, if they have a letter. Without
+    any marked document, all are unknown.
     """
     profiles = language.learn_profiles(docs, "doc_id")
     lang, cosine = free_name(docs, "lang_pred"), free_name(docs, "cosine")
     found = language.identify(docs, profiles, into=(lang, cosine))
-    return found.filter((F.col(lang) != language.UNKNOWN) & (F.col(cosine) >= language.LEAST_SCORE)).select(*docs.columns)
+    alike = (F.col(cosine) >= language.LEAST_SCORE) | (F.length("text") < language.LEAST_LENGTH)
+    return found.filter((F.col(lang) != language.UNKNOWN) & alike).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:

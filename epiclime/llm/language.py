@@ -22,6 +22,8 @@ UNKNOWN = "und"
 DIMENSIONS = 512
 #: A text with a smaller cosine resembles no learnt language. Short texts of a known one score low too.
 LEAST_SCORE = 0.03
+#: Fewer characters than this are too little evidence to tell a known language from an unknown one.
+LEAST_LENGTH = 50
 _LETTERS = 4096  # letters whose code points agree modulo this share a vector
 
 
