@@ -47,6 +47,11 @@ def run_enrichment(
         trigger=CAUGHT_UP,
     )
     run_until_caught_up(query)
+    return enrichment_results(spark, out)
+
+
+def enrichment_results(spark: SparkSession, out: str) -> DataFrame:
+    """The result table that the enrichment keeps under ``out``."""
     table = read_or_empty(spark, f"{out}/results", enrichment_result_schema())
     # Partition discovery puts the batch column last and may read it as INT.
     return table.select(
