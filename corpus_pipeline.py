@@ -47,16 +47,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, warehouse: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Order all documents so that the sources interleave at their target weights."""
+    """Add ``mix_position``, by which the sources interleave at their target weights."""
     weights = mixing.tempered_weights(docs, "source", TEMPER)
-    return mixing.mix_positions(docs, "doc_id", "source", weights).orderBy("mix_position").select(*docs.columns)
+    return mixing.mix_positions(docs, "doc_id", "source", weights).drop("mix_block")
 
 
 def encode(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its exact text."""
-    rows = docs.select("doc_id", "source", "text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
+    """Token ids of each document in the order of the mixture, and whether they decode to its exact text."""
+    # Sorted before they are encoded, since sorting reads its input twice.
+    rows = docs.select("doc_id", "source", "mix_position", "text").orderBy("mix_position")
+    rows = rows.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
     decoded = byte_bpe.encode_documents(rows, byte_bpe.default_rank_file(), decode=True)
-    return decoded.select("doc_id", "source", "n_tokens", "token_ids", (F.sha2("decoded", 256) == F.col("digest")).alias("exact"))
+    return decoded.select("doc_id", "source", "mix_position", "n_tokens", "token_ids", (F.sha2("decoded", 256) == F.col("digest")).alias("exact"))
 
 
 STAGES = [
@@ -69,10 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Apply all stages to the documents of a warehouse folder."""
+    """Apply all stages to the documents of a warehouse folder; the rows come in the order of the mixture."""
     folder = run_folder(spark, "corpus-pipeline")
     docs = table(spark, warehouse, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, warehouse).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    # Files are read by size, not by name, so the order they were written in is restored.
+    return docs.orderBy("mix_position")

@@ -47,6 +47,7 @@ def test_pipeline_keeps_one_of_each_good_text(spark, tiny):
     rows = corpus_pipeline.run(spark, tiny).collect()
     kept = {r["doc_id"] for r in rows}
     assert len(kept) == len(rows) and all(r["exact"] for r in rows)
+    assert [r["mix_position"] for r in rows] == sorted(r["mix_position"] for r in rows)
     groups = {r["doc_id"]: r["component_id"] for r in text_duplicates.document_duplicates_job(spark, tiny).collect()}
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(os.path.join(tiny, "labels.parquet")).collect()}
     good = {groups[d] for d, q in labels.items() if q == 1}
@@ -54,6 +55,15 @@ def test_pipeline_keeps_one_of_each_good_text(spark, tiny):
     assert not [d for d in kept if labels.get(d) == 0]
 
 
+def test_tokens_come_in_the_order_of_the_mixture(spark):
+    texts = [(i, f"text {i}", "small" if i % 10 == 0 else "large") for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").cache()
+    rows = corpus_pipeline.encode(spark, mixed.repartition(5, "doc_id"), "").collect()
+    assert [r["doc_id"] for r in rows] == [r["doc_id"] for r in sorted(mixed.collect(), key=lambda r: r["mix_position"])]
+    assert all(r["exact"] for r in rows)
+
+
 def test_very_short_texts_stay_in_the_corpus(spark):
     words = {"fr": "avec les dans pour cette sont mais comme nous leur", "en": "with the from this have which their about water people"}
     texts = [(i, f"{text} {text}", lang) for i, (lang, text) in enumerate(words.items())] + [(2, "Xq.", None), (3, "12", None), (4, None, "en")]
