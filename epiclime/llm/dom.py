@@ -14,8 +14,6 @@ BLOCKS = ASIDE | SKIPPED | set(
     "html body header main article section div p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd table caption thead tbody tfoot tr td th"
     " blockquote pre figure figcaption address details summary fieldset hr center".split()
 )
-#: Text of these is prose when it stands directly in an article.
-PROSE = set("h1 h2 h3 h4 h5 h6 p pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption header hgroup".split())
 #: Open elements that the start of another one ends.
 _ENDED_BY = {
     "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "head": {"body"},
@@ -53,6 +51,7 @@ class Page(HTMLParser):
         self.feed(_DECLARATION.sub("", html))
         self.close()
         self._end_block()
+        self._part_own_text()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -60,6 +59,19 @@ class Page(HTMLParser):
             self.blocks.append((self._open[-1], text))
         self._text = []
 
+    def _part_own_text(self) -> None:
+        """Give text that stands beside other elements an element of its own, so that only leaves have text."""
+        inner, own = set(self.parent), {}
+        for n, (i, text) in enumerate(self.blocks):
+            if i in inner:
+                if i not in own:
+                    own[i] = len(self.tag)
+                    self.tag.append("text")
+                    self.label.append("text")
+                    self.parent.append(i)
+                    self.role.append(self.role[i])
+                self.blocks[n] = (own[i], text)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._text.append(" ")
@@ -104,12 +116,11 @@ class Page(HTMLParser):
         if self.role[self._open[-1]] != "skipped":
             self._text.append(data)
 
-    def style_nodes(self, site: str) -> list[tuple[int, bool, int]]:
-        """Each element's place in the site's style tree, whether it is a leaf, and a hash of what it shows there.
+    def style_leaves(self, site: str) -> dict[int, tuple[int, int]]:
+        """For each element with text, its place in the site's style tree and a hash of the text it shows there.
 
         Elements of different pages share a place when the elements above them
-        have the same sequences of children. An inner element shows its
-        sequence of children, a leaf its text.
+        have the same sequences of children.
         """
         children: list[list[int]] = [[] for _ in self.tag]
         for i, above in enumerate(self.parent[1:], 1):
@@ -117,11 +128,10 @@ class Page(HTMLParser):
         texts: dict[int, list[str]] = {}
         for i, text in self.blocks:
             texts.setdefault(i, []).append(text)
-        places, out = {0: stable_hash(site)}, []
-        for i in range(len(self.tag)):
-            style = stable_hash(*(self.label[c] for c in children[i]))
-            for n, c in enumerate(children[i]):
-                places[c] = stable_hash(places[i], style, n)
-            leaf = not children[i]
-            out.append((places[i], leaf, stable_hash(*texts.get(i, ())) if leaf else style))
-        return out
+        places = {0: stable_hash(site)}
+        for i, below in enumerate(children):
+            if below:
+                style = stable_hash(*(self.label[c] for c in below))
+                for n, c in enumerate(below):
+                    places[c] = stable_hash(places[i], style, n)
+        return {i: (places[i], stable_hash(*shown)) for i, shown in texts.items()}

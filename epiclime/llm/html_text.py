@@ -1,86 +1,103 @@
 """Main text of web pages by site style trees.
 
-The pages of a host are merged into one tree of page parts. A part that looks
-and reads the same on most pages that have it carries little information; its
-importance, an entropy, is low. Branches of nothing but such parts are removed
-from each page, besides those that their own markup names as menus, adverts,
-comments and the like.
+The pages of a host are merged into one tree of page parts. A part that reads
+the same on most pages that have it carries little information; its importance,
+an entropy, is low. Such parts are removed from each page, wherever they stand,
+besides the branches that their own markup names as menus, adverts, comments
+and the like: those often read differently on every page.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiclime.config import reliable_checkpoint
-from epiclime.llm.common import slices, table
-from epiclime.llm.dom import PROSE, Page, stable_hash
+from epiclime.config import fits_broadcast, reliable_checkpoint
+from epiclime.llm.common import slices, table, text_bytes
+from epiclime.llm.dom import Page
+from epiclime.llm.hashing import PLAIN_WORDS, shingles, words
 from epiclime.llm.urls import url_parts
 
 #: Parts below this importance are template parts.
 LEAST_IMPORTANCE = 0.3
-#: Fewest pages, and least share of a host's pages, that a template part is seen on. The
-#: share bounds the template parts of a host by a multiple of the parts of a page.
+#: Fewest different pages that a template part is seen on.
 LEAST_PAGES = 4
-LEAST_SHARE = 0.02
-#: Most template parts (8 bytes each) that are broadcast; beyond, pages are joined by host.
+#: Most template parts (8 bytes each) that are sent to every task; beyond, they are joined to the pages.
 BROADCAST_PARTS = 2_000_000
-#: Pieces that each host's pages are dealt into for that join.
-SALTS = 64
 
 
 def template_parts(pages: DataFrame) -> DataFrame:
-    """``host`` and ``parts``, the places of its style tree with low importance.
+    """``place`` of each part with low importance in the style tree of its host.
 
-    ``pages`` has ``host`` and ``html``. Copies of a page count once: what only
-    they share is content, not template.
+    ``pages`` has ``host`` and ``html``. Near copies of a page count once: what
+    only they share is content, not template. They are told by the smallest
+    hash of a run of five words in the rest of the page.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "html"):
-                rows = []
+                places, shown, texts, sizes = [], [], [], []
                 for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                     page = Page(html)
-                    text = stable_hash(*(t for i, t in page.blocks if page.role[i] != "noise"))
-                    rows += [(host, place, leaf, shown, text) for place, leaf, shown in page.style_nodes(host)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()))], names=["host", "place", "leaf", "shown", "text"])
-
-    parts = pages.select("host", "html").filter("html <> ''").mapInArrow(run, "host string, place long, leaf boolean, shown long, text long")
-    shown = parts.groupBy("host", "place", "leaf", "shown").agg(F.count("*").alias("n"), F.min("text").alias("a"), F.max("text").alias("b"))
-    shown = shown.withColumn("n", F.expr("if(a = b, 1, n)"))
-    places = shown.groupBy("host", "place", "leaf").agg(
-        F.sum("n").alias("pages"), F.count("*").alias("kinds"), F.sum(F.ln("n")).alias("logs"), F.sum(F.col("n") * F.ln("n")).alias("n_logs")
-    )
-    # Inner parts: entropy of their layouts. Leaves: one less the mean entropy of their texts over the pages.
-    importance = F.expr("if(leaf, 1 - logs / kinds / ln(pages), 1 - n_logs / pages / ln(pages))")
-    hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    low = places.filter(F.col("pages") >= LEAST_PAGES).filter(importance < LEAST_IMPORTANCE).join(hosts, "host")
-    return low.filter(F.col("pages") >= LEAST_SHARE * F.col("all_pages")).groupBy("host").agg(F.collect_list("place").alias("parts"))
-
-
-def main_text(html: str | None, site: str, template: set[int]) -> str:
-    """Text of a page without the branches that are noise by markup or by the site's template.
-
-    If the page has articles, only they count. Their headings, paragraphs,
-    lists and tables stay even if other pages repeat them.
+                    own: dict[int, list[str]] = {}
+                    for i, text in page.blocks:
+                        if page.role[i] != "noise":
+                            own.setdefault(i, []).append(text)
+                    leaves = page.style_leaves(host)
+                    places += [leaves[i][0] for i in own]
+                    shown += [leaves[i][1] for i in own]
+                    texts += [" ".join(t) for t in own.values()]
+                    sizes.append(len(own))
+                hashes, n = shingles(*words(*text_bytes(pa.array(texts, pa.string())), PLAIN_WORDS, True), 5)
+                least = np.minimum.reduceat(hashes, np.cumsum(n) - n) if texts else hashes
+                rest = np.zeros(len(texts), np.uint64)
+                for start, size in zip(np.cumsum(sizes) - sizes, sizes):
+                    if size > 1:
+                        of_page = least[start : start + size]
+                        first, second = np.partition(of_page, 1)[:2]
+                        rest[start : start + size] = np.where(of_page == first, second, first)
+                yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(shown, pa.int64()), pa.array(rest.view(np.int64))], names=["place", "shown", "rest"])
+
+    # A place is a hash that includes the host.
+    parts = pages.select("host", "html").filter("html <> ''").mapInArrow(run, "place long, shown long, rest long")
+    shown = parts.distinct().groupBy("place", "shown").agg(F.count("*").alias("n"))
+    places = shown.groupBy("place").agg(F.sum("n").alias("pages"), F.count("*").alias("kinds"), F.sum(F.ln("n")).alias("logs"))
+    # One less the mean entropy of the part's texts over the pages.
+    return places.filter(F.col("pages") >= LEAST_PAGES).filter(F.expr("1 - logs / kinds / ln(pages)") < LEAST_IMPORTANCE).select("place")
+
+
+def _template_of_pages(pages: DataFrame, parts: DataFrame) -> DataFrame:
+    """``page`` and ``low``, the template parts that each page has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "html"):
+                rows = []
+                for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
+                    rows += [(page, place) for place, _ in Page(html).style_leaves(host).values()]
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(2)], names=["page", "place"])
+
+    places = pages.select("page", "host", "html").filter("html <> ''").mapInArrow(run, "page long, place long").distinct()
+    return places.join(parts, "place").groupBy("page").agg(F.collect_list("place").alias("low"))
+
+
+def main_text(html: str | None, site: str, template: Callable[[list[int]], set[int]] | None) -> str:
+    """Text of a page without the parts that are noise by markup or by the site's template.
+
+    ``template`` picks the template parts from a list of places; None is for sites without any.
     """
     page = Page(html or "")
     keep = [role not in ("noise", "skipped") for role in page.role]
-    if any(k and role == "article" for k, role in zip(keep, page.role)):
-        keep = [k and role == "article" for k, role in zip(keep, page.role)]
     if template:
-        low = [place in template for place, _, _ in page.style_nodes(site)]
-        for i in range(len(low) - 1, 0, -1):  # a branch is low only if all within it is
-            low[page.parent[i]] &= low[i]
-        prose = [False] * len(low)
-        for i in range(1, len(low)):
-            above = page.parent[i]
-            prose[i] = page.role[i] == "article" and (page.tag[i] == "article" or (prose[above] and page.tag[i] in PROSE))
-            keep[i] &= prose[i] or not low[i]
+        leaves = page.style_leaves(site)
+        low = template([place for place, _ in leaves.values()])
+        for i, (place, _) in leaves.items():
+            keep[i] &= place not in low
     return " ".join(text for i, text in page.blocks if keep[i])
 
 
@@ -93,27 +110,32 @@ def extract_text(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
     """
     own = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), url_parts(F.col(url))[0].alias("host"), F.col(html).alias("html"))
     parts = reliable_checkpoint(template_parts(own))
-    if (parts.agg(F.sum(F.size("parts"))).first()[0] or 0) <= BROADCAST_PARTS:
-        joined = own.join(F.broadcast(parts), "host", "left")
+    few = fits_broadcast(parts, BROADCAST_PARTS)
+    if few:
+        joined = own.withColumn("low", F.lit(None).cast("array<long>"))
+        known = pages.sparkSession.sparkContext.broadcast(np.sort(parts.toArrow().column("place").to_numpy()))
     else:
-        salted = parts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = own.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")).join(salted, ["host", "salt"], "left")
+        own = own.withColumn("page", F.xxhash64("host", "html"))
+        joined = own.join(_template_of_pages(own, parts), "page", "left")
+
+    def picker(low: list[int] | None) -> Callable[[list[int]], set[int]] | None:
+        if few:
+            return among_known if len(known.value) else None
+        return set(low).intersection if low else None
+
+    def among_known(places: list[int]) -> set[int]:
+        at = np.searchsorted(known.value, places)
+        return {p for p, i in zip(places, at.tolist()) if i < len(known.value) and known.value[i] == p}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sites: dict[str, set[int]] = {}
         for whole in batches:
             for batch in slices(whole, "html"):
-                texts = []
-                for i, (site, source) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
-                    if site not in sites:
-                        if len(sites) > 100:
-                            sites.clear()
-                        sites[site] = set(batch.column("parts")[i].as_py() or ())
-                    texts.append(main_text(source, site, sites[site]))
+                rows = zip(*(batch.column(c).to_pylist() for c in ("host", "html", "low")))
+                texts = [main_text(source, site, picker(low)) for site, source, low in rows]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     kinds = {f.name: f.dataType.simpleString() for f in own.schema}
-    found = joined.select("id", "url", "host", "html", "parts").mapInArrow(run, f"id {kinds['id']}, url string, text string")
+    found = joined.select("id", "url", "host", "html", "low").mapInArrow(run, f"id {kinds['id']}, url string, text string")
     return found.select(F.col("id").alias(key), "url", "text")
 
 

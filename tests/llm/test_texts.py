@@ -165,6 +165,35 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in rows] == ["", "", "a", "Head A & bold line Two", "t é"] + [f"Story {i} More on {i}" for i in range(12)]
 
 
+def page_texts(spark, html):
+    pages = spark.createDataFrame([(i, "http://h.org/1", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    return [r.text for r in sorted(html_text.extract_text(pages, "page_id", "url", "html").collect())]
+
+
+def test_template_counts_inside_and_outside_articles(spark):
+    rng = random.Random(8)
+    stories = [sentence(rng, ENGLISH, 30) for _ in range(8)]
+    teaser = [f"<div><h1>{s}</h1><p>{s}</p></div><article><p>Read this next</p></article>" for s in stories]
+    notice = [f"<article>{s}<h2>{s}</h2><p>This site is run by volunteers.</p></article>" for s in stories]
+    assert page_texts(spark, teaser + notice) == [f"{s} {s}" for s in stories] * 2
+
+
+def test_near_copies_of_a_page_are_no_template(spark):
+    rng = random.Random(9)
+    parts = [sentence(rng, ENGLISH, 200) for _ in range(3)]
+    texts = [[*parts[:2], f"{parts[2]} {i}"] for i in range(6)]
+    assert page_texts(spark, ["<article><p>" + "<p>".join(t) + "</article>" for t in texts]) == [" ".join(t) for t in texts]
+
+
+@pytest.mark.parametrize("most", [0, html_text.BROADCAST_PARTS])
+def test_template_of_a_small_section(spark, monkeypatch, most):
+    monkeypatch.setattr(html_text, "BROADCAST_PARTS", most)
+    rng = random.Random(10)
+    stories = [sentence(rng, ENGLISH, 30) for _ in range(600)]
+    html = [f"<div><p>{s}</p><div><p>Rooms are closed in winter.</p></div></div>" if i < 8 else f"<p>{s}</p>" for i, s in enumerate(stories)]
+    assert page_texts(spark, html) == stories
+
+
 def test_document_digests(spark, tiny):
     docs = spark.read.parquet(os.path.join(tiny, "documents.parquet")).select("doc_id", "text").collect()
     found = {r.doc_id: r.decoded_sha256 for r in byte_bpe.token_digests_job(spark, tiny).collect()}
