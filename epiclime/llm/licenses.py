@@ -1,15 +1,17 @@
 """Licence notices in documents, by the Dice coefficient over word bigrams.
 
 A text is cut into sentences and lines. Each is normalised (lower case, words
-of letters and digits) and compared with the templates whose number of bigrams
-allows the wanted similarity at all. Everything is native expressions.
+of letters and digits) and compared with the templates that it shares a telling
+phrase with: as a whole, and by every run of words that is as long as the
+template and holds such a phrase, since a notice may be part of a longer
+sentence. Everything is native expressions.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiclime.llm.common import table
@@ -67,8 +69,23 @@ def _phrase_pattern(phrases: list[str]) -> str:
     return r"(?i)\b(?:" + "|".join(rf"{first}[\W_]+(?:{'|'.join(rest)})" for first, rest in sorted(after.items())) + r")\b"
 
 
-def _bigram_set(words: str) -> Column:
-    return F.expr(f"array_distinct(zip_with(slice({words}, 1, size({words}) - 1), slice({words}, 2, size({words})), (a, b) -> concat(a, ' ', b)))")
+def _best_match(name: str, template: str, telling: list[str], similarity: float) -> str:
+    """SQL for the place in ``pairs`` that is most like a template, null if none is similar enough.
+
+    ``hits`` holds the places of telling phrases. Start -1 stands for the whole of ``pairs``.
+    """
+    pairs = _bigrams(template)
+    length = len(re.findall(r"[^\W_]+", template)) - 1
+    listed = ", ".join(f"'{p}'" for p in pairs)
+    own = ", ".join(f"'{p}'" for p in telling if p in pairs)
+    first, last = f"greatest(0, i - {length - 1})", f"least(i, size(pairs) - {length})"
+    starts = f"flatten(transform(own, i -> if({first} <= {last}, sequence({first}, {last}), array())))"
+    part = f"array_distinct(if(s < 0, pairs, slice(pairs, greatest(s, 0) + 1, {length})))"
+    dice = f"transform(array({part}), w -> 2 * size(array_intersect(w, array({listed}))) / (size(w) + {len(pairs)}))[0]"
+    scored = f"array_max(transform(array_distinct(concat(array(-1), {starts})), s -> struct({dice} AS similarity, -s AS place)))"
+    best = f"transform(filter(array(filter(hits, i -> pairs[i] IN ({own}))), own -> size(own) > 0), own -> {scored})"
+    found = f"struct(b.similarity AS similarity, '{name}' AS license, greatest(-b.place, 0) AS start, if(b.place > 0, size(pairs), {length}) AS length)"
+    return f"transform(filter({best}, b -> b.similarity >= {similarity - 1e-9}), b -> {found})"
 
 
 def scan_licenses(docs: DataFrame, key: str, templates: list[tuple[str, str]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
@@ -77,29 +94,29 @@ def scan_licenses(docs: DataFrame, key: str, templates: list[tuple[str, str]] =
     Equal similarities give the first name in alphabetical order. Documents
     without a notice, null and empty texts included, have null, null and 0.
     """
-    spark = docs.sparkSession
-    pattern = _phrase_pattern(telling_phrases(templates, similarity))
+    telling = telling_phrases(templates, similarity)
+    pattern = _phrase_pattern(telling)
     text = F.col("text")
     # Short notices stand on one line; long ones may run over several.
     parts = F.array_distinct(F.concat(F.split(text, r"(?<=[.!?:])\s+|[\r\n]+"), F.split(text, r"(?<=[.!?:])\s+|\n\s*\n")))
     # For a plain explode, Spark would cut every text into parts to see whether there are any.
     found = docs.select(key, "text").filter(text.rlike(pattern)).select(key, F.explode_outer(parts).alias("part")).filter(F.col("part").rlike(pattern))
     words = F.split(F.trim(F.regexp_replace(F.lower("part"), r"[^\p{L}\p{N}]+", " ")), " ")
-    longest = max(len(_bigrams(t)) for _, t in templates) * (2 - similarity) / similarity
-    # Distinct bigrams may be few in a long text, so length is no bound before they are counted.
-    found = found.select(key, words.alias("words")).select(key, _bigram_set("words").alias("bigrams")).withColumn("n", F.size("bigrams")).filter(F.col("n") <= longest)
-    # Each template meets only the sizes within its bounds; their number is fixed by the templates.
-    rows = [
-        (name, pairs, n)
-        for name, pairs in ((name, _bigrams(t)) for name, t in templates)
-        for n in range(1, int(longest) + 1)
-        if 2 * min(n, len(pairs)) >= similarity * (n + len(pairs)) - 1e-9
-    ]
-    sizes = F.broadcast(spark.createDataFrame(rows, "license string, template array<string>, n int"))
-    dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (F.col("n") + F.size("template"))
-    matches = found.join(sizes, "n").select(key, "license", "bigrams", dice.alias("similarity")).filter(F.col("similarity") >= similarity - 1e-9)
-    best = matches.groupBy(key).agg(
-        F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best"), F.count_distinct("bigrams").alias("n_notices")
+    # Each step is a generator of one row, so that the next one doesn't compute it again for every use.
+    found = found.select(key, F.explode(F.array(words)).alias("words"))
+    pairs = F.expr("zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))")
+    found = found.filter(F.size("words") > 1).select(key, F.explode(F.array(pairs)).alias("pairs"))
+    listed = ", ".join(f"'{p}'" for p in telling)
+    hits = F.expr(f"filter(transform(pairs, (p, i) -> if(p IN ({listed}), i, -1)), i -> i >= 0)")
+    found = found.select(key, "pairs", F.explode(F.array(hits)).alias("hits")).filter(F.size("hits") > 0)
+    matches = F.concat(*[F.expr(_best_match(name, t, telling, similarity)) for name, t in templates])
+    found = found.select(key, "pairs", F.explode(F.array(matches)).alias("matches"))
+    # Of matches that overlap, the best one is the notice.
+    better = "b.start < a.start + a.length AND a.start < b.start + b.length AND struct(-b.similarity, b.license, b.start, b.length) < struct(-a.similarity, a.license, a.start, a.length)"
+    notices = found.select(key, "pairs", F.explode(F.expr(f"filter(matches, a -> NOT exists(matches, b -> {better}))")).alias("a"))
+    notices = notices.select(key, "a.similarity", "a.license", F.expr("slice(pairs, a.start + 1, a.length)").alias("notice"))
+    best = notices.groupBy(key).agg(
+        F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best"), F.count_distinct("notice").alias("n_notices")
     )
     return docs.select(key).join(best, key, "left").select(
         key, F.col("best.license").alias("license"), (-F.col("best.s")).alias("similarity"), F.coalesce("n_notices", F.lit(0)).alias("n_notices")

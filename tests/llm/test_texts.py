@@ -124,6 +124,16 @@ def test_license_notices(spark):
     assert [r.n_notices > 0 for r in rows] == [r.license is not None for r in rows]
 
 
+def test_license_notices_within_longer_sentences(spark):
+    texts = [
+        "This project is licensed under the MIT License.", "Copyright (c) 2021 Acme Inc, released under the MIT License.",
+        "All code here is licensed under the MIT License, and all of the pictures are licensed under CC BY-SA 4.0 unless they say otherwise.",
+        "The licensed version of the program is sold under another name.",
+    ]
+    rows = sorted(licenses.scan_licenses(documents(spark, texts), "doc_id").collect())
+    assert [(r.license, r.similarity, r.n_notices) for r in rows] == [("MIT", 1.0, 1), ("MIT", 1.0, 1), ("CC-BY-SA-4.0", 1.0, 2), (None, None, 0)]
+
+
 @pytest.mark.parametrize("weights", [{"a": 1.0}, {"a": 0.5, "b": 0.3, "c": 0.2}, {str(i): 1 + i**2 for i in range(20)}])
 def test_sources_stay_within_a_block_of_their_share(weights):
     shares = mixing.whole_shares(weights)
