@@ -19,12 +19,22 @@ from pyspark.sql import functions as F
 from epiclime.llm.common import bounded_sample, crc_remainder, slices, table
 
 UNKNOWN = "und"
-DIMENSIONS = 512
-#: A text with a smaller cosine resembles no learnt language. Short texts of a known one score low too.
-LEAST_SCORE = 0.03
+#: Cosines of unrelated texts scatter around 0 with a standard deviation of 1 / sqrt(DIMENSIONS).
+DIMENSIONS = 4096
+#: A text with a smaller cosine resembles no learnt language: four of those standard deviations. Texts of
+#: known languages score more from ``LEAST_LENGTH`` on, even if they only repeat one word.
+LEAST_SCORE = 0.0625
 #: Fewer characters than this are too little evidence to tell a known language from an unknown one.
 LEAST_LENGTH = 50
 _LETTERS = 4096  # letters whose code points agree modulo this share a vector
+_RUNS_AT_ONCE = 2048  # bounds the memory that their vectors take
+
+
+def _few_texts(whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that neither its texts nor their vectors take much memory."""
+    for batch in slices(whole, "text", 1 << 19):
+        for start in range(0, batch.num_rows, 1024):
+            yield batch.slice(start, 1024)
 
 
 @lru_cache(maxsize=1)
@@ -56,10 +66,13 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     if run:
         runs, place = np.unique(np.concatenate(run), return_inverse=True)
         first, second, third = _letter_vectors()
-        bound = first[runs // _LETTERS**2] * second[runs // _LETTERS % _LETTERS] * third[runs % _LETTERS]
         weights = np.zeros((len(row), len(runs)), np.float32)
         weights[np.repeat(np.arange(len(row)), [len(n) for _, n in row]), place] = np.concatenate([n for _, n in row])
-        sums = weights @ bound.astype(np.float32)
+        sums = np.zeros((len(row), DIMENSIONS), np.float32)
+        for start in range(0, len(runs), _RUNS_AT_ONCE):
+            some = runs[start : start + _RUNS_AT_ONCE]
+            bound = first[some // _LETTERS**2] * second[some // _LETTERS % _LETTERS] * third[some % _LETTERS]
+            sums += weights[:, start : start + _RUNS_AT_ONCE] @ bound.astype(np.float32)
         out[[i for i, _ in row]] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
     return out
 
@@ -73,7 +86,7 @@ def learn_profiles(docs: DataFrame, key: str, training_rows: int = 20_000) -> di
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for whole in batches:
-            for batch in slices(whole, "text", 1 << 19):
+            for batch in _few_texts(whole):
                 for lang, vector in zip(batch.column("lang").to_pylist(), text_vectors(batch.column("text").to_pylist())):
                     sums[lang] = sums.get(lang, 0) + vector
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([v.astype(float) for v in sums.values()], pa.list_(pa.float64()))], names=["lang", "vector"])
@@ -81,7 +94,7 @@ def learn_profiles(docs: DataFrame, key: str, training_rows: int = 20_000) -> di
     sample = bounded_sample(docs.select(key, "text", "lang").filter(F.col("lang").isNotNull()), key, training_rows)
     parts = sample.select("text", "lang").mapInArrow(add_up, "lang string, vector array<double>")
     sums = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("x"))
-    # A few hundred numbers for each language come back.
+    # A few thousand numbers for each language come back.
     profiles: dict[str, np.ndarray] = {}
     for lang, pos, x in sums.collect():
         profiles.setdefault(lang, np.zeros(DIMENSIONS))[pos] = x
@@ -102,7 +115,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] |
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text", 1 << 19):
+            for batch in _few_texts(whole):
                 vectors = text_vectors(batch.column("text").to_pylist())
                 known = vectors.any(axis=1) & bool(names)
                 cosines = vectors @ matrix.value.T if names else np.zeros((len(vectors), 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,13 @@ def test_very_short_texts_stay_in_the_corpus(spark):
     texts = [(i, f"{text} {text}", lang) for i, (lang, text) in enumerate(words.items())] + [(2, "Xq.", None), (3, "12", None), (4, None, "en")]
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1, 2]
+
+
+def test_texts_in_unknown_scripts_leave_the_corpus(spark):
+    rng = random.Random(4)
+    words = {"fr": "avec les dans pour cette sont mais comme nous leur", "en": "with the from this have which their about water people"}
+    texts = [(i, " ".join(rng.choices(words[lang].split(), k=20)), lang) for i, lang in enumerate(["fr", "en"] * 20)]
+    # Made up for the test: random letters of scripts that no document is marked with.
+    texts += [(100 + i, "".join(rng.choices([" ", *map(chr, range(first, first + 25))], k=500)), None) for i, first in enumerate([0x3B1, 0x430, 0x5D0, 0x10D0] * 10)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == list(range(40))
