@@ -40,10 +40,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, warehouse: str) -
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Of each group of near-duplicate texts, keep the document with the smallest id."""
+    """Of each group of near-duplicate texts, keep the document with the smallest id.
+
+    A document that was landed several times, with the same id and text, is kept once.
+    """
     groups = text_duplicates.near_duplicate_texts(docs, "doc_id")
     extra = reliable_checkpoint(groups.filter("component_id <> doc_id").select("doc_id").distinct())
-    return docs.join(F.broadcast(extra) if fits_broadcast(extra) else extra, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(F.broadcast(extra) if fits_broadcast(extra) else extra, "doc_id", "left_anti").select(*docs.columns)
+    # Only ids that occur again are compared by text, so that the other texts aren't shuffled.
+    again = reliable_checkpoint(docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    if again.isEmpty():
+        return kept
+    few = F.broadcast(again) if fits_broadcast(again) else again
+    copies = kept.join(few, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(few, "doc_id", "left_anti").unionByName(copies).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:

@@ -80,3 +80,9 @@ def test_texts_in_unknown_scripts_leave_the_corpus(spark):
     texts += [(100 + i, "".join(rng.choices([" ", *map(chr, range(first, first + 25))], k=500)), None) for i, first in enumerate([0x3B1, 0x430, 0x5D0, 0x10D0] * 10)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == list(range(40))
+
+
+def test_documents_landed_twice_are_kept_once(spark):
+    texts = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (3, "another text"), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 3, 4]
