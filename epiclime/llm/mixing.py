@@ -3,9 +3,12 @@
 Each source's rows form blocks. With weight w, a source's j-th block may start
 at slot floor((j - 1) / w) and is due at slot ceil(j / w); giving each slot to
 the released block that is due first keeps every source within one block of
-its share at all times. Weights are whole shares of a cycle of slots, so the
-order of one cycle, which depends on the weights alone, repeats for ever, and
-each row finds its place by arithmetic.
+its share at all times. For this, weights are whole shares of a cycle of slots,
+whose order repeats for ever, so that each row finds its place by arithmetic.
+What rounding the weights down leaves of a cycle are free slots. Those of all
+cycles, in a row, are dealt to the sources in the same way by the fractions
+that they are still due, and so on: no rounding error adds up. Each such step can
+add less than one block to a source's distance from its share.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from epiclime.llm.common import table
 
-#: Slots of a cycle: weights are rounded to shares of it.
+#: Slots of a cycle.
 CYCLE = 1000
 #: Rows of a block, and of a group that one task numbers at a time.
 BLOCK_ROWS = 16
@@ -57,6 +60,46 @@ def cycle_order(shares: dict[str | None, int]) -> list[tuple[str | None, int, in
     return order
 
 
+def nested_cycles(weights: dict[str | None, float], slots: int, horizon: float) -> list[tuple[dict[str | None, tuple[float, list[int]]], list[int]]]:
+    """Cycles that give every source its exact weight over ``horizon`` slots, each dealing the free slots of the one before.
+
+    For each cycle: by source, the share of its blocks that go to free slots
+    and the slots of the others; then the free slots.
+    """
+    free, cycles, span = object(), [], 1.0
+    while True:
+        total = sum(weights.values())
+        exact = {s: w / total * slots for s, w in weights.items()}
+        # Sums of weights are rounded in their last digits.
+        shares = {s: round(x) if abs(x - round(x)) < 1e-9 * slots else int(x) for s, x in exact.items()}
+        left = slots - sum(shares.values())
+        last = span > horizon or left <= 0
+        if last and (left or not all(shares.values())):
+            shares, left = whole_shares(weights, slots), 0
+        places: dict[object, list[int]] = {s: [] for s in [*weights, free]}
+        for source, _, slot in cycle_order({s: n for s, n in [*shares.items(), (free, left)] if n}):
+            places[source].append(slot)
+        due = {s: max(0.0, exact[s] - n) if left and abs(exact[s] - n) >= 1e-9 * slots else 0.0 for s, n in shares.items()}
+        cycles.append(({s: (due[s] / exact[s], places[s]) for s in weights}, places[free]))
+        if not left:
+            return cycles
+        weights, span = {s: x for s, x in due.items() if x}, span * slots / left
+
+
+def _slot(depth: int, cycles: int, slots: int, block: str) -> str:
+    """SQL for the slot of a source's block in the cycle at ``depth``, from the source's ``cycles``."""
+    own, j = f"cycles[{depth}]", f"j{depth}"
+    fixed = f"({j} - floor({j} * {own}.ratio))"
+    share = f"greatest(size({own}.slots), 1)"
+    found = f"{fixed} div {share} * {slots} + get({own}.slots, cast({fixed} % {share} AS int))"
+    if depth + 1 < cycles:
+        below = _slot(depth + 1, cycles, slots, f"floor({j} * {own}.ratio)")
+        n_free = f"greatest(size({own}.free), 1)"
+        freed = f"transform(array({below}), v -> v div {n_free} * {slots} + get({own}.free, cast(v % {n_free} AS int)))[0]"
+        found = f"if(floor(({j} + 1) * {own}.ratio) > floor({j} * {own}.ratio), {freed}, {found})"
+    return f"transform(array({block}), {j} -> {found})[0]"
+
+
 def tempered_weights(docs: DataFrame, source: str, power: float) -> dict[str | None, float]:
     """Weights in proportion to each source's number of rows to the given power.
 
@@ -80,19 +123,21 @@ def mix_positions(docs: DataFrame, key: str, source: str, weights: dict[str | No
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(key).alias("key"), F.col(source).alias("source"))
     counts = {s: n for s, n in rows.groupBy("source").count().collect()}
     weights = {s: weights.get(s, min(weights.values(), default=1.0)) for s in counts} or {None: 1.0}
-    shares = whole_shares(weights, max(CYCLE, 10 * len(weights)))
-    # Both have a fixed bound: a row for each source, and one for each slot of a cycle.
-    plan = F.broadcast(spark.createDataFrame([(s, n, -(-counts.get(s, 1) // GROUP_ROWS)) for s, n in shares.items()], "name string, share int, n_groups long"))
-    order = F.broadcast(spark.createDataFrame(cycle_order(shares), "name string, turn int, slot int"))
+    slots, total = max(CYCLE, 10 * len(weights)), sum(weights.values())
+    horizon = max(counts.get(s, 1) / BLOCK_ROWS * total / w for s, w in weights.items())
+    cycles = nested_cycles(weights, slots, horizon)
+    # A row for each source, with the slots of a few cycles.
+    plan = [(s, -(-counts.get(s, 1) // GROUP_ROWS), [(*own.get(s, (0.0, [])), free) for own, free in cycles]) for s in weights]
+    plan = F.broadcast(spark.createDataFrame(plan, "name string, n_groups long, cycles array<struct<ratio: double, slots: array<int>, free: array<int>>>"))
     # A large source is numbered in groups of bounded size; each group starts where the one before it ends.
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn("part", F.expr("pmod(xxhash64(key), n_groups)"))
+    rows = rows.join(plan.drop("cycles"), F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn("part", F.expr("pmod(xxhash64(key), n_groups)"))
     starts = rows.groupBy(F.col("source").alias("name"), F.col("part").alias("of_part")).count()
     starts = starts.selectExpr("name", "of_part", "sum(count) OVER (PARTITION BY name ORDER BY of_part) - count AS start")
     rows = rows.selectExpr("*", "row_number() OVER (PARTITION BY source, part ORDER BY xxhash64('order', key), key) - 1 AS place")
     rows = rows.join(starts, F.col("source").eqNullSafe(F.col("name")) & (F.col("part") == F.col("of_part"))).drop("name")
     rows = rows.withColumn("number", F.col("start") + F.col("place")).withColumn("block", F.expr(f"number div {BLOCK_ROWS}"))
-    rows = rows.join(order, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") % F.col("share") == F.col("turn")))
-    position = f"((block div share) * {sum(shares.values())} + slot) * {BLOCK_ROWS} + number % {BLOCK_ROWS}"
+    rows = rows.join(plan.drop("n_groups"), F.col("source").eqNullSafe(F.col("name")))
+    position = f"{_slot(0, len(cycles), slots, 'block')} * {BLOCK_ROWS} + number % {BLOCK_ROWS}"
     return rows.selectExpr("row.*", "block AS mix_block", f"{position} AS mix_position")
 
 

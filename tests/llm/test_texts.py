@@ -152,6 +152,23 @@ def test_mixing_keeps_every_row(spark):
     assert {r.doc_id for r in rows} == set(range(2000)) and len({r.mix_position for r in rows}) == 2000
 
 
+@pytest.mark.parametrize("weights", [{"a": 0.5} | {f"s{i:02}": 0.025 for i in range(20)}, {"a": 0.5} | {f"s{i:02}": 0.02 + i / 7000 for i in range(20)}])
+def test_deviation_from_the_weights_does_not_grow(spark, weights):
+    names, total, blocks = list(weights), sum(weights.values()), 20_000
+    shares = np.array([weights[s] / total for s in names])
+    sizes = (shares * blocks * mixing.BLOCK_ROWS).astype(int)
+    docs = spark.range(int(sizes.sum())).selectExpr("id", f"array({', '.join(map(repr, names))})[size(filter(array({', '.join(map(str, np.cumsum(sizes)))}), x -> x <= id))] AS source")
+    rows = mixing.mix_positions(docs, "id", "source", weights).select("source", "mix_position").toPandas().sort_values("mix_position")
+    assert rows.mix_position.is_unique
+    # Near the end, some sources have run out.
+    slots = (rows.mix_position // mixing.BLOCK_ROWS).drop_duplicates()
+    order = rows.source[slots.index].to_numpy()[: blocks - 500]
+    given = np.cumsum(order[:, None] == np.array(names), axis=0)
+    off = np.abs(given - np.arange(1, len(order) + 1)[:, None] * shares).max()
+    # Weights that fill no whole slots leave some free slots without a block: less than one for two sources.
+    assert off < (1 if weights["s00"] == 0.025 else len(names) / 2)
+
+
 def test_url_rules_and_model(spark):
     known = [("https://A.com/x?q", "a.com", "/x", "com/", "allow"), ("http://b.example.com/en/1#t", "b.example.com", "/en/1", "example.com/en/", "block"),
              ("http://www.example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/", "allow"), ("http://x.net/es/", "x.net", "/es/", "net/es/", "block"),
