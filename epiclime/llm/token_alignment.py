@@ -72,41 +72,52 @@ def _piece_model(source: bytes):
     return model, pa.array(tokens, pa.large_binary())
 
 
-def _encode(texts: list[str | None], byte_level, piece_model) -> tuple[list[list[int]], list[list[int]]]:
-    """Ids of a space and each text by both encoders. Long texts are cut where neither joins across."""
-    first, second = [], []
-    for text in texts:
-        parts = list(pieces(f" {text}")) if text else []
-        first.append(list(chain.from_iterable(byte_level.encode_ordinary(p) for p in parts)))
-        # The piece model puts the space before each part itself.
-        second.append(list(chain.from_iterable(piece_model.encode([p[1:] for p in parts], num_threads=1))) if parts else [])
-    return first, second
-
-
-def _spelled(texts: list[str | None], ids: list[list[int]], tokens: pa.Array) -> list[bool]:
+def _encode(texts: list[str | None], byte_level, piece_model) -> list[pa.ListArray]:
+    """Ids of a space and each text by both encoders. Long texts are cut where neither joins bytes across."""
+    parts = [list(pieces(f" {text}")) if text else [] for text in texts]
+    row = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
+    parts = list(chain.from_iterable(parts))
+    out = []
+    # The piece model puts the space before a part itself.
+    for ids in (map(byte_level.encode_ordinary, parts), piece_model.encode([p[1:] for p in parts], num_threads=1)):
+        ids = [np.array(i, np.int64) for i in ids]
+        counts = np.bincount(row, [len(i) for i in ids], len(texts)).astype(np.int64)
+        out.append(list_column(np.concatenate([np.zeros(0, np.int64), *ids]), counts, pa.int64()))
+    return out
+
+
+def _spelled(texts: list[str | None], ids: pa.ListArray, tokens: pa.Array) -> np.ndarray:
     """Whether each text's tokens, joined, are a space and the text."""
-    flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int64))
-    joined = tokens.take(flat)
-    ends = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False))])
+    joined = tokens.take(ids.flatten())
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy())])[ids.offsets.to_numpy()]
     data = memoryview(joined.buffers()[2] or b"").cast("B")
-    last = np.cumsum([0, *map(len, ids)])
-    return [bool(t) and data[ends[a] : ends[b]] == f" {t}".encode() for t, a, b in zip(texts, last, last[1:])]
+    return np.array([bool(t) and data[a:b] == f" {t}".encode() for t, a, b in zip(texts, ends, ends[1:])], bool)
+
+
+def _only(ids: pa.ListArray, rows: np.ndarray) -> pa.ListArray:
+    """The same lists, but empty ones outside ``rows``."""
+    if rows.all():
+        return ids
+    counts = ids.value_lengths().to_numpy()
+    return list_column(ids.flatten().to_numpy()[np.repeat(rows, counts)], counts * rows, pa.int64())
 
 
 def align(first: pa.ListArray, second: pa.ListArray, first_tokens: pa.Array, second_tokens: pa.Array) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """Links between two lists of ids of each row, which stand for the same bytes.
 
-    The table has ``row`` and, in order, the places ``first`` and ``second`` of
+    The table has ``end`` and, in order, the places ``first`` and ``second`` of
     linked tokens among all of their side. The arrays hold the group of each
     token, counted over all rows.
     """
     sides = []
     for name, ids, tokens in (("first", first, first_tokens), ("second", second, second_tokens)):
-        end = pc.cumulative_sum(pc.binary_length(tokens.take(ids.flatten())).cast(pa.int64()))
-        sides.append(pa.table({"row": pc.list_parent_indices(ids).cast(pa.int64()), "end": end, name: np.arange(len(end))}))
-    # All rows before have the same bytes on both sides, so that running sums over all rows agree as well.
-    links = sides[0].join(sides[1], ["row", "end"], join_type="inner", use_threads=False).sort_by([("first", "ascending"), ("second", "ascending")])
-    ends = np.unique(links.column("end").to_numpy())
+        # Rows before have as many bytes on both sides, so running sums over all rows agree; the row's number keeps rows apart.
+        end = pc.cumulative_sum(pc.binary_length(tokens.take(ids.flatten())))
+        sides.append(pa.table({"end": pc.add(end, pc.list_parent_indices(ids)), name: np.arange(len(end))}))
+    links = sides[0].join(sides[1], "end", join_type="inner", use_threads=False)
+    links = links.take(pa.array(np.lexsort([links.column(c).to_numpy() for c in ("second", "first")])))
+    ends = links.column("end").to_numpy()
+    ends = ends[np.append(True, ends[1:] != ends[:-1])[: len(ends)]]
     return links, *(np.searchsorted(ends, s.column("end").to_numpy()) for s in sides)
 
 
@@ -121,7 +132,7 @@ def _group_digests(first: pa.ListArray, second: pa.ListArray, groups: tuple[np.n
     written[place_b] = 3 * b + 2 * last_b
     text = labels.take(pa.array(written))
     ends = np.concatenate([[0], np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False))])
-    data = memoryview(text.buffers()[2] or b"")
+    data = memoryview(text.buffers()[2] or b"").cast("B")
     last = first.offsets.to_numpy().astype(np.int64) + second.offsets.to_numpy()
     return [sha256(data[ends[x] : ends[y] - 1]).hexdigest() if y > x else "" for x, y in zip(last, last[1:])]
 
@@ -149,16 +160,14 @@ def align_tokenizers(docs: DataFrame, key: str, text: str, byte_level_file: str,
             for batch in slices(whole, "text", 1 << 19):
                 texts = batch.column("text").to_pylist()
                 ids = _encode(texts, byte_level, piece_model)
-                same = [x and y for x, y in zip(_spelled(texts, ids[0], tokens_a), _spelled(texts, ids[1], tokens_b))]
-                lists = []
-                for side in ids:
-                    side = [i if ok else [] for i, ok in zip(side, same)]
-                    lists.append(list_column(np.fromiter(chain.from_iterable(side), np.int64), np.array([len(i) for i in side], np.int64), pa.int64()))
+                rows = _spelled(texts, ids[0], tokens_a) & _spelled(texts, ids[1], tokens_b)
+                lists = [_only(side, rows) for side in ids]
                 links, *groups = align(*lists, tokens_a, tokens_b)
                 a, b = (x.flatten().take(links.column(c).combine_chunks()) for x, c in zip(lists, ("first", "second")))
-                n_links = np.bincount(links.column("row").to_numpy(), minlength=len(texts))
+                row = pc.list_parent_indices(lists[0]).take(links.column("first").combine_chunks()).to_numpy()
+                n_links = np.bincount(row, minlength=len(texts))
                 ends = links.column("end").to_numpy()
-                n_groups = np.bincount(links.column("row").to_numpy()[np.append(True, ends[1:] != ends[:-1])[: len(ends)]], minlength=len(texts))
+                n_groups = np.bincount(row[np.append(True, ends[1:] != ends[:-1])[: len(ends)]], minlength=len(texts))
                 pairs = a.to_numpy() * len(tokens_b) + b.to_numpy()
                 columns = [batch.column(0), *(x.value_lengths().cast(pa.int64()) for x in lists), pa.array(n_groups, pa.int64())]
                 columns += [pa.array(_group_digests(*lists, groups, labels), pa.string()), list_column(pairs, n_links, pa.int64())]
