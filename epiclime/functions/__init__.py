@@ -1,6 +1,6 @@
 """Column expressions used by every job. All are native Spark expressions."""
 
-from epiclime.functions.json import decode_json, is_json_object, payload_text, typed_field, utf8_text
+from epiclime.functions.json import decode_json, encode_json, is_json_object, payload_text, utf8_text
 from epiclime.functions.numeric import finite_or_zero, lenient_number, round_half_away
 from epiclime.functions.scoring import humidity_level, weather_stress_index
 from epiclime.functions.text import (
@@ -23,6 +23,7 @@ from epiclime.functions.time import (
 
 __all__ = [
     "decode_json",
+    "encode_json",
     "fallback_label",
     "finite_or_zero",
     "hour_bucket",
@@ -37,7 +38,6 @@ __all__ = [
     "point_label",
     "round_half_away",
     "season_of",
-    "typed_field",
     "utc_date_text",
     "utc_month",
     "utf8_text",

@@ -29,40 +29,54 @@ def non_blank(text: Column) -> Column:
     return F.when(~text.rlike(BLANK), text)
 
 
+def _untyped(kind: T.DataType) -> T.DataType:
+    """The same nesting, with every value kept as it was sent."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _untyped(f.dataType)) for f in kind.fields])
+    return T.VariantType()
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A value as ``kind``, or null if it was sent as another JSON type."""
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_typed(value[f.name], f.dataType).alias(f.name) for f in kind.fields]))
+    sent = F.schema_of_variant(value)
+    if isinstance(kind, T.StringType):
+        fits = sent == "STRING"
+    elif isinstance(kind, T.IntegerType):
+        fits = sent == "BIGINT"
+    elif isinstance(kind, T.DoubleType):
+        fits = sent.isin("BIGINT", "DOUBLE") | sent.startswith("DECIMAL")
+    else:
+        raise TypeError(f"no JSON type is set for {kind.simpleString()}")
+    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
+
+
 def decode_json(text: Column, schema: T.StructType) -> Column:
-    """Decode against a fixed schema.
-
-    Absent or wrongly typed fields are null while the other fields survive;
-    ``NaN`` and ``Infinity`` tokens are accepted for doubles; extra fields are
-    ignored. Text that is not one whole JSON object decodes to null, whose
-    fields all read as null. The text is parsed as the only field of an outer
-    object, since Spark's parser otherwise stops after the first value and
-    accepts whatever follows it.
+    """Decode against a fixed schema of texts, doubles and integers.
+
+    A field that is absent, or was sent as another JSON type, is null while the
+    other fields survive: text never passes for a number, nor a number for
+    text, and 55.0 is no integer. ``NaN`` and ``Infinity`` tokens are numbers;
+    extra fields are ignored. Text that is not one whole JSON object decodes to
+    null, whose fields all read as null. The text is parsed as the only field
+    of an outer object, since Spark's parser otherwise stops after the first
+    value and accepts whatever follows it.
     """
-    outer = T.StructType([T.StructField("v", schema)])
+    outer = T.StructType([T.StructField("v", _untyped(schema))])
     whole = F.concat(F.lit('{"v":'), text, F.lit("}"))
-    return F.from_json(whole, outer, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})["v"]
-
-
-# How a JSON number, boolean, object or array reads when a text field holds one.
-_NOT_TEXT = r"^(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|[+-]?(?:NaN|Infinity|INF)|[{\[](?s:.*))\z"
+    parsed = F.from_json(whole, outer, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})["v"]
+    # Bound to the name of a lambda, the text is parsed once for all fields.
+    return F.get(F.transform(F.array(parsed), lambda p: _typed(p, schema)), F.lit(0))
 
 
-def typed_field(parsed: Column, text: Column, field: T.StructField) -> Column:
-    """A decoded top-level field, or null when the text held another JSON type.
+def encode_json(fields: Column, numbers: list[str]) -> Column:
+    """A struct as JSON text, NaN and infinities of the fields ``numbers`` as tokens that read back as numbers.
 
-    Spark reads numbers and objects into text fields, and the quoted words
-    ``"NaN"`` and ``"Infinity"`` into number fields. Only values that look
-    like one of these are checked against the text.
+    Spark writes them in quotes. A quote inside a text is escaped, so the
+    pattern can only match a field itself.
     """
-    value = parsed[field.name]
-    quoted = text.rlike(rf'"{field.name}"\s*:\s*"')
-    if isinstance(field.dataType, T.StringType):
-        return F.when(~value.rlike(_NOT_TEXT) | quoted, value)
-    if isinstance(field.dataType, T.DoubleType):
-        odd = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-        return F.when(~odd | ~quoted, value)
-    return value
+    return F.regexp_replace(F.to_json(fields), rf'"({"|".join(numbers)})":"(NaN|-?Infinity)"', '"$1":$2')
 
 
 def is_json_object(text: Column) -> Column:

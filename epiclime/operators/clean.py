@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiclime.functions import decode_json, normalise_country, parse_event_time, season_of, typed_field, utc_month
+from epiclime.functions import decode_json, normalise_country, parse_event_time, season_of, utc_month
 from epiclime.functions.json import non_blank, utf8_text
 from epiclime.schemas import CLEAN_WEATHER_COLUMNS, DISEASE_EVENT, MESSAGE_ID, WEATHER_ENRICHMENT_EVENT
 from epiclime.sources.topics import distinct_messages
@@ -34,14 +34,9 @@ def decoded(envelopes: DataFrame, schema, *keep: str) -> DataFrame:
     filters through plain projections by inlining their expressions, which
     would parse each payload again for every field a later filter reads; it
     does not push a filter on a generator's output below the generator, so
-    the payload is parsed, and its fields' types checked, exactly once.
+    the payload is parsed exactly once.
     """
-    text = F.col("_text")
-
-    def typed(parsed: Column) -> Column:
-        return F.struct(*[typed_field(parsed, text, f).alias(f.name) for f in schema.fields])
-
-    parsed = F.transform(F.array(decode_json(text, schema)), typed)
+    parsed = F.array(decode_json(F.col("_text"), schema))
     return payloads(envelopes, *keep).select(*keep, F.explode(parsed).alias("_p"))
 
 

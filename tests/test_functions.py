@@ -145,3 +145,26 @@ def test_decoding_keeps_only_values_of_the_declared_type(spark):
     df = spark.createDataFrame([(i, p[0].encode()) for i, p in enumerate(payloads)], "i int, value binary")
     rows = decoded(df, schema, "i").select("i", F.col("_p.*")).orderBy("i").collect()
     assert [(r["country"], r["rate"]) for r in rows] == [p[1:] for p in payloads]
+
+
+def test_fields_of_another_json_type_are_null(spark):
+    from epiclime.functions import decode_json
+
+    inner = T.StructType([T.StructField("deg", T.IntegerType()), T.StructField("speed", T.DoubleType())])
+    schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("humidity", T.IntegerType()),
+                           T.StructField("temperature", T.DoubleType()), T.StructField("wind", inner)])
+    nan, nothing = float("nan"), (None, None)
+    expected = {
+        '{"country":"x","humidity":55,"temperature":20.1,"wind":{"deg":1,"speed":2}}': ("x", 55, 20.1, (1, 2.0)),
+        # A nested field of the same name doesn't count for the outer one.
+        '{"country":5,"temperature":"NaN","meta":{"country":"x","temperature":1},"wind":{}}': (None, None, None, nothing),
+        '{"country":"5","humidity":"55","temperature":"Infinity","wind":5}': ("5", None, None, None),
+        '{"country":"NaN","humidity":55.0,"temperature":NaN,"wind":{"speed":"NaN","deg":"1"}}': ("NaN", None, nan, nothing),
+        '{"country":true,"humidity":3000000000,"temperature":-Infinity,"wind":{"speed":1e2,"deg":null}}': (None, None, float("-inf"), (None, 100.0)),
+        '{"country":{"a":1},"humidity":[1],"temperature":false,"wind":null}': (None, None, None, None),
+        '{"country":"x"} 5': None, '{"country":"x"': None, "[1]": None, "null": None, '"x"': None, "{}": (None, None, None, None),
+    }
+    rows = one_column(spark, list(expected), "string", lambda c: decode_json(c, schema))
+    for text, row in zip(expected, rows, strict=True):
+        found = row and tuple(tuple(v) if isinstance(v, tuple) else v for v in row)
+        assert repr(found) == repr(expected[text]), text
