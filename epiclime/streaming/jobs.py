@@ -21,7 +21,7 @@ from epiclime.schemas import CASE_LINE, CASE_EVENT_COLUMNS, CLEAN_WEATHER_COLUMN
 from epiclime.sources import read_topic_stream
 from epiclime.sources.topics import as_glob, streaming_distinct_messages
 from epiclime.streaming.common import read_or_empty
-from epiclime.streaming.enrichment import enrichment_result_schema, run_until_caught_up, start_enrichment
+from epiclime.streaming.enrichment import enrichment_result_schema, run_until_caught_up, start_enrichment, start_live_enrichment
 from epiclime.streaming.feeds import start_case_feed, start_weather_feed
 from epiclime.streaming.monitors import disease_monitor, start_monitor, weather_monitor
 
@@ -68,6 +68,32 @@ def seasonal_enrichment_stream_job(spark: SparkSession, warehouse: str) -> DataF
     )
 
 
+def run_live_enrichment(spark: SparkSession, weather_source: str, disease_source: str, out: str, weather_files: int | None = None) -> DataFrame:
+    """Run the live enrichment over both topics until caught up; ``weather_files`` limits a trigger's weather.
+
+    Calling it again with the same ``out`` resumes behind the last window appended.
+    """
+    query = start_live_enrichment(
+        read_topic_stream(spark, weather_source, max_files_per_trigger=weather_files),
+        read_topic_stream(spark, disease_source),
+        result_path=f"{out}/results",
+        checkpoint_path=f"{out}/checkpoint",
+        trigger=CAUGHT_UP,
+    )
+    run_until_caught_up(query)
+    return enrichment_results(spark, out)
+
+
+def live_history_enrichment_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Hourly weather means with the disease rates known by the end of each hour, each hour appended once."""
+    return run_live_enrichment(
+        spark,
+        wh.table_path(warehouse, wh.WEATHER_TOPIC),
+        wh.table_path(warehouse, wh.DISEASE_TOPIC),
+        run_folder(spark, "live_history_enrichment"),
+    )
+
+
 def run_monitor(spark: SparkSession, source: str, kind: str, out: str) -> DataFrame:
     """Run the weather or disease monitor over ``source`` into a table under ``out``."""
     envelopes = read_topic_stream(spark, source)

@@ -157,25 +157,6 @@ def test_feeds_publish_unique_message_ids_across_triggers(spark, tiny):
     assert normalise_disease(topic).count() == events.where(F.length(F.trim("country")) > 0).count()
 
 
-def test_append_only_sink_receives_each_trigger(spark, tiny):
-    from epiclime.operators.clean import weather_clean
-    from epiclime.plans.seasonal import profile_snapshot
-    from epiclime.streaming.enrichment import EnrichmentBatchWriter
-
-    out = tempfile.mkdtemp(prefix="append-")
-    profile = profile_snapshot(wh.disease_topic(spark, tiny))
-    writer = EnrichmentBatchWriter(
-        profile, f"{out}/unused", f"{out}/partials", result_format="json", result_options={"path": f"{out}/docs"}
-    )
-    batch = weather_clean(wh.weather_topic(spark, tiny)).withColumn("topic", F.lit("weather.readings"))
-    writer(batch, 0)
-    docs = spark.read.json(f"{out}/docs")
-    expected = seasonal.hourly_seasonal_analysis_job(spark, tiny)
-    assert docs.count() == expected.count()
-    writer(batch, 0)
-    assert spark.read.json(f"{out}/docs").count() == 2 * expected.count()
-
-
 def _decoded(path, fields):
     """Plain-Python decode of a topic: one tuple per message with a non-blank payload."""
     from tests.pipeline_oracle import _integer, _number, _text
