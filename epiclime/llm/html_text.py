@@ -1,10 +1,11 @@
 """Main text of web pages by site style trees.
 
-The pages of a host are merged into one tree of page parts. A part that reads
-the same on most pages that have it carries little information; its importance,
-an entropy, is low. Such parts are removed from each page, wherever they stand,
-besides the branches that their own markup names as menus, adverts, comments
-and the like: those often read differently on every page.
+The pages of a host are merged into one tree of page parts, in which a part's
+place is the path of elements above it. A text that most pages show at the same
+place carries little information; its importance, an entropy, is low. Such
+texts are removed from each page, lists and tables as whole branches, besides
+the branches that their own markup names as menus, adverts, comments and the
+like: those often read differently on every page.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ BROADCAST_PARTS = 2_000_000
 
 
 def template_parts(pages: DataFrame) -> DataFrame:
-    """``place`` of each part with low importance in the style tree of its host.
+    """``part``, a hash of place and text, for each text of low importance in the style tree of its host.
 
     ``pages`` has ``host`` and ``html``. Near copies of a page count once: what
     only they share is content, not template. They are told by the smallest
@@ -41,34 +42,32 @@ def template_parts(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "html"):
-                places, shown, texts, sizes = [], [], [], []
+                found, texts, sizes = [], [], []
                 for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                     page = Page(html)
-                    own: dict[int, list[str]] = {}
-                    for i, text in page.blocks:
-                        if page.role[i] != "noise":
-                            own.setdefault(i, []).append(text)
-                    leaves = page.style_leaves(host)
-                    places += [leaves[i][0] for i in own]
-                    shown += [leaves[i][1] for i in own]
-                    texts += [" ".join(t) for t in own.values()]
+                    own = {part: text for part, (i, text) in zip(page.parts(host), page.blocks) if page.role[i] != "noise"}
+                    found += own
+                    texts += own.values()
                     sizes.append(len(own))
                 hashes, n = shingles(*words(*text_bytes(pa.array(texts, pa.string())), PLAIN_WORDS, True), 5)
                 least = np.minimum.reduceat(hashes, np.cumsum(n) - n) if texts else hashes
-                rest = np.zeros(len(texts), np.uint64)
+                page, rest = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
                 for start, size in zip(np.cumsum(sizes) - sizes, sizes):
                     if size > 1:
                         of_page = least[start : start + size]
                         first, second = np.partition(of_page, 1)[:2]
+                        page[start : start + size] = first
                         rest[start : start + size] = np.where(of_page == first, second, first)
-                yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(shown, pa.int64()), pa.array(rest.view(np.int64))], names=["place", "shown", "rest"])
+                columns = [pa.array([f[k] for f in found], pa.int64()) for k in range(2)] + [pa.array(x.view(np.int64)) for x in (page, rest)]
+                yield pa.RecordBatch.from_arrays(columns, names=["place", "part", "page", "rest"])
 
     # A place is a hash that includes the host.
-    parts = pages.select("host", "html").filter("html <> ''").mapInArrow(run, "place long, shown long, rest long")
-    shown = parts.distinct().groupBy("place", "shown").agg(F.count("*").alias("n"))
-    places = shown.groupBy("place").agg(F.sum("n").alias("pages"), F.count("*").alias("kinds"), F.sum(F.ln("n")).alias("logs"))
-    # One less the mean entropy of the part's texts over the pages.
-    return places.filter(F.col("pages") >= LEAST_PAGES).filter(F.expr("1 - logs / kinds / ln(pages)") < LEAST_IMPORTANCE).select("place")
+    parts = reliable_checkpoint(pages.select("host", "html").filter("html <> ''").mapInArrow(run, "place long, part long, page long, rest long"))
+    shown = parts.select("place", "part", "rest").distinct().groupBy("place", "part").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_PAGES)
+    places = parts.select("place", "page").distinct().groupBy("place").agg(F.count("*").alias("pages"))
+    # One less the entropy of the text over the pages that have the place.
+    importance = 1 - F.ln("n") / F.ln(F.greatest("pages", "n"))
+    return shown.join(places, "place").filter(importance < LEAST_IMPORTANCE).select("part")
 
 
 def _template_of_pages(pages: DataFrame, parts: DataFrame) -> DataFrame:
@@ -79,26 +78,21 @@ def _template_of_pages(pages: DataFrame, parts: DataFrame) -> DataFrame:
             for batch in slices(whole, "html"):
                 rows = []
                 for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
-                    rows += [(page, place) for place, _ in Page(html).style_leaves(host).values()]
-                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(2)], names=["page", "place"])
+                    rows += [(page, part) for _, part in Page(html).parts(host)]
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(2)], names=["page", "part"])
 
-    places = pages.select("page", "host", "html").filter("html <> ''").mapInArrow(run, "page long, place long").distinct()
-    return places.join(parts, "place").groupBy("page").agg(F.collect_list("place").alias("low"))
+    found = pages.select("page", "host", "html").filter("html <> ''").mapInArrow(run, "page long, part long").distinct()
+    return found.join(parts, "part").groupBy("page").agg(F.collect_list("part").alias("low"))
 
 
 def main_text(html: str | None, site: str, template: Callable[[list[int]], set[int]] | None) -> str:
     """Text of a page without the parts that are noise by markup or by the site's template.
 
-    ``template`` picks the template parts from a list of places; None is for sites without any.
+    ``template`` picks the template parts from a list; None is for sites without any.
     """
     page = Page(html or "")
-    keep = [role not in ("noise", "skipped") for role in page.role]
-    if template:
-        leaves = page.style_leaves(site)
-        low = template([place for place, _ in leaves.values()])
-        for i, (place, _) in leaves.items():
-            keep[i] &= place not in low
-    return " ".join(text for i, text in page.blocks if keep[i])
+    parts = page.parts(site) if template else [(0, 0)] * len(page.blocks)
+    return " ".join(page.article(template([part for _, part in parts]) if template else set(), parts))
 
 
 def extract_text(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
@@ -113,7 +107,7 @@ def extract_text(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
     few = fits_broadcast(parts, BROADCAST_PARTS)
     if few:
         joined = own.withColumn("low", F.lit(None).cast("array<long>"))
-        known = pages.sparkSession.sparkContext.broadcast(np.sort(parts.toArrow().column("place").to_numpy()))
+        known = pages.sparkSession.sparkContext.broadcast(np.sort(parts.toArrow().column("part").to_numpy()))
     else:
         own = own.withColumn("page", F.xxhash64("host", "html"))
         joined = own.join(_template_of_pages(own, parts), "page", "left")

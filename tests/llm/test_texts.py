@@ -205,6 +205,33 @@ def test_template_counts_inside_and_outside_articles(spark):
     assert page_texts(spark, teaser + notice) == [f"{s} {s}" for s in stories] * 2
 
 
+@pytest.mark.parametrize("open_, close", [
+    ('<div class="content has-sidebar">', "</div>"), ('<div class="content-sidebar-wrap">', "</div>"), ('<div id="page" class="no-sidebar">', "</div>"),
+    ("<form id=aspnet>", "</form>"), ('<div class="page menu-open"><div class="wrap with-ads">', "</div></div>"),
+])
+def test_names_of_wrappers_remove_no_article(open_, close):
+    inner = ["<article class='post comments-open'><h1>Head</h1><p>First part.</p><p>Second part.</p></article>", "<main><h1>Head</h1><p>First part.</p><p>Second part.</p></main>",
+             "<h1>Head</h1><div class='entry has-sidebar'><p>First part.</p><p>Second part.</p></div>", "<h2>Head</h2><p>First part.</p><p>Second part.</p>"]
+    around = "<div class=sidebar><p>Popular posts of this long and winding week</p></div><div class=comments><p>I like it, and so do my many friends!</p></div><footer>(c)</footer>"
+    for article in inner:
+        assert html_text.main_text(f"<body>{open_}{article}{around}{close}</body>", "h", None) == "Head First part. Second part."
+
+
+def test_notices_among_paragraphs_and_headings_of_recipes(spark):
+    rng = random.Random(11)
+    html, expected = [], []
+    for i in range(40):
+        parts = [sentence(rng, ENGLISH, 12) for _ in range(1 + i % 7)]
+        html.append("".join(f"<p>{p}</p>" for p in parts) + "<p>Please support our work with a donation.</p>")
+        expected.append(" ".join(parts))
+    for i in range(20):
+        food, steps = [f"{rng.randrange(900)} g {rng.choice(ENGLISH)}" for _ in range(4)], sentence(rng, ENGLISH, 20)
+        items = "".join(f"<li>{f}</li>" for f in (*food, "salt"))
+        html.append(f"<div class=recipe><h2>Ingredients</h2><ul>{items}</ul><h2>Method</h2><p>{steps}</p><h2>About us</h2><p>We have been cooking since 1999.</p></div>")
+        expected.append(f"Ingredients {' '.join(food)} salt Method {steps}")
+    assert page_texts(spark, html) == expected
+
+
 def test_near_copies_of_a_page_are_no_template(spark):
     rng = random.Random(9)
     parts = [sentence(rng, ENGLISH, 200) for _ in range(3)]
