@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiclime.plans import feeds, reporting, seasonal, surveillance
 from epiclime.streaming import jobs as streams
+from epiclime.streaming import summaries
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "seasonal_analysis": seasonal.seasonal_analysis_job,
@@ -58,6 +59,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "case_weather_exposure": surveillance.case_weather_exposure_job,
     "infection_rate_forecast": surveillance.infection_rate_forecast_job,
     "weather_prefilter_stream": streams.weather_prefilter_stream_job,
+    "live_history_enrichment": streams.live_history_enrichment_job,
+    "result_log_summary": summaries.result_log_summary_job,
+    "outbreak_periods": surveillance.outbreak_periods_job,
+    "country_name_mismatches": surveillance.country_name_mismatches_job,
     "dashboard_page": reporting.dashboard_page_job,
 }
 

@@ -178,12 +178,16 @@ def humidity_distribution(log: DataFrame) -> DataFrame:
 
 
 def season_share(log: DataFrame) -> DataFrame:
-    """Rows per season and each season's share of all rows, in percent to 1 decimal.
+    """Rows per season and each season's share of all rows, in percent to 1 decimal."""
+    return share_of_total(label_counts(log, "season"))
+
+
+def share_of_total(counts: DataFrame) -> DataFrame:
+    """Add to counts their share of the total, in percent to 1 decimal; largest first.
 
     The total is a window over the already-aggregated counts (one row per
-    season label), so the single window partition stays tiny.
+    label), so the single window partition stays tiny.
     """
-    counts = label_counts(log, "season")
     total = F.sum("value").over(Window.partitionBy())
     return counts.withColumn("pct", round_half_away(F.lit(100.0) * F.col("value") / total, 1)).orderBy(
         F.col("value").desc(), F.col("name").asc()

@@ -5,10 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiclime.functions import normalise_country
 from epiclime.operators.clean import disease_history, normalise_disease, normalise_weather, weather_clean
+from epiclime.operators.country_names import name_mismatches
 from epiclime.operators.gaps import feed_gaps
 from epiclime.operators.history import history_drift, rate_forecast, weather_exposure
+from epiclime.operators.outbreaks import DEVIATIONS, LEAST_RATES, outbreak_periods
 from epiclime.operators.result_log import RETRY_WINDOW_SECONDS, current_status, without_retries
 from epiclime.plans import warehouse as wh
 from epiclime.sources.topics import distinct_messages
@@ -51,3 +55,20 @@ def infection_rate_forecast_job(
 ) -> DataFrame:
     """Expected monthly infection rates from ``cutoff`` on, beside those reported."""
     return rate_forecast(disease_history(wh.disease_topic(spark, warehouse)), cutoff, months)
+
+
+def outbreak_periods_job(
+    spark: SparkSession, warehouse: str, least_rates: int = LEAST_RATES, deviations: float = DEVIATIONS
+) -> DataFrame:
+    """Periods in which a country's rate of a disease stood well above earlier years' same season."""
+    return outbreak_periods(disease_history(wh.disease_topic(spark, warehouse)), least_rates, deviations)
+
+
+def country_name_mismatches_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Country names of the topics and the map that no polled location has, and the location each one means."""
+    sources = {
+        "disease": disease_history(wh.disease_topic(spark, warehouse)),
+        "weather": weather_clean(wh.weather_topic(spark, warehouse)),
+        "map": wh.gazetteer(spark, warehouse).select(normalise_country(F.col("name")).alias("country")),
+    }
+    return name_mismatches(sources, wh.locations(spark, warehouse))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from epiclime.config import cluster_cores
 from epiclime.schemas import LOG_COLUMNS, RESULT_MEASURES
+from epiclime.sources.topics import as_glob
 
 # Read-side defaults for columns an older export lacks: measures and the
 # stress index read as 0, the humidity level as the empty string. Country,
@@ -68,6 +69,11 @@ def read_result_log(spark: SparkSession, path: str, fmt: str = "parquet", **opti
     return spark.read.options(**options).schema(_LOG_SCHEMA).parquet(path)
 
 
+def read_result_log_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet exports of the result store as a stream: files that land later are read when they do."""
+    return spark.readStream.schema(_LOG_SCHEMA).parquet(as_glob(path))
+
+
 def write_batches(results: DataFrame, path: str, partition_col: str = "batch_id", replace: bool = True) -> None:
     """Write rows partitioned by batch, replacing only the batches present.
 

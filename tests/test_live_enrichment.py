@@ -157,6 +157,6 @@ def test_reports_before_the_weather_make_it_equal_the_backfill(spark, tiny):
     early = spark.read.parquet(wh.table_path(tiny, wh.DISEASE_TOPIC)).withColumn("timestamp", F.lit("2000-01-01T00:00:00Z").cast("timestamp"))
     early.write.parquet(f"{out}/disease")
     found = run_live_enrichment(spark, wh.table_path(tiny, wh.WEATHER_TOPIC), f"{out}/disease", out)
-    backfill = seasonal.hourly_seasonal_analysis_job(spark, tiny)
+    backfill = seasonal.hourly_seasonal_analysis(wh.weather_topic(spark, tiny), wh.disease_topic(spark, tiny))
     last = spark.read.parquet(wh.table_path(tiny, wh.WEATHER_TOPIC)).agg(F.max(F.floor(F.unix_seconds("timestamp") / 3600))).first()[0]
     assert_same_rows(found.select(*RESULT).collect(), backfill.where(F.col("batch_id") < last).select(*RESULT).collect())

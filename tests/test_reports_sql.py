@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from epiclime.plans import oracle, reporting, surveillance
+from epiclime.streaming import summaries
 from tests.helpers import assert_same_rows
 
 ORDERED = {
@@ -41,7 +42,7 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", sorted(oracle.ORACLE_SQL))
 def test_report_matches_sql(spark, folder, duck, name):
-    job = getattr(reporting, f"{name}_job", None) or getattr(surveillance, f"{name}_job")
+    job = next(getattr(m, f"{name}_job") for m in (reporting, surveillance, summaries) if hasattr(m, f"{name}_job"))
     actual = [tuple(r) for r in job(spark, folder).collect()]
     expected = duck.execute(oracle.ORACLE_SQL[name]).fetchall()
     assert_same_rows(actual, expected)
