@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,79 +36,113 @@ def with_history(weather: DataFrame, countries: DataFrame, max_rows: int = DEFAU
     return semi_join_small(weather, countries, "country", max_rows)
 
 
+def _false_positives(keys_per_word: float, bits: int) -> float:
+    """Expected share of other keys that a filter lets through, its keys falling into words at random."""
+    total, share = 0.0, math.exp(-keys_per_word)
+    for n in range(1, 64):
+        share *= keys_per_word / n
+        total += share * (1 - (63 / 64) ** (bits * n)) ** bits
+    return total
+
+
 def bloom_parameters(n_items: int, fpp: float = DEFAULT_FPP) -> tuple[int, int]:
-    """Bit count and hash count of a Bloom filter for ``n_items`` at ``fpp``."""
-    n = max(1, n_items)
-    bits = max(64, math.ceil(-n * math.log(fpp) / (math.log(2) ** 2)))
-    hashes = max(1, round(bits / n * math.log(2)))
-    return bits, hashes
+    """Number of 64-bit words of a Bloom filter for ``n_items`` at ``fpp``, and of bits that a key sets in its word."""
+
+    def most_keys(bits: int) -> float:
+        low, high = 0.0, 32.0
+        for _ in range(40):
+            middle = (low + high) / 2
+            low, high = (middle, high) if _false_positives(middle, bits) <= fpp else (low, middle)
+        return low
+
+    keys, bits = max((most_keys(b), b) for b in range(1, 11))
+    return max(1, math.ceil(n_items / max(keys, 1e-6))), bits
 
 
-def _bit_position(key: Column, hash_no: Column | int, bits: int) -> Column:
-    """The bit that hash function ``hash_no`` gives ``key``."""
-    return F.pmod(F.xxhash64(F.lit(hash_no).cast("int"), key), F.lit(bits).cast("long"))
+def _word_and_bits(key: Column, n_words: Column | int, n_bits: int) -> tuple[Column, Column]:
+    """The word of a key, and the bits that it sets there: six digits of one hash name each."""
+    word = F.pmod(F.xxhash64(F.lit(0), key), F.lit(n_words).cast("long"))
+    digits = F.xxhash64(F.lit(1), key)
+    places = [F.shiftrightunsigned(digits, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(n_bits)]
+    return word, reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places])
 
 
 def build_bloom_sketch(keys: DataFrame, col: str = "country", fpp: float = DEFAULT_FPP) -> DataFrame:
-    """Bloom filter over the distinct non-null values of ``keys[col]``.
+    """Blocked Bloom filter over the distinct non-null values of ``keys[col]``.
 
-    Sized to the distinct count for the target false-positive rate. The
-    filter is a table of 64-bit words, ``word, bits``, one row per word with
-    any bit set, plus its parameters ``num_bits, num_hashes, num_items, fpp``
+    Sized to the distinct count for the target false-positive rate. All bits of
+    a key lie in one 64-bit word, so one look at that word tells whether it may
+    be a member. The filter is a table, ``word, bits``, one row per word with
+    any bit set, plus its parameters ``num_words, num_hashes, num_items, fpp``
     on every row. Words are OR-ed together by a grouped aggregate, so the
     build is distributed.
     """
     distinct = reliable_checkpoint(keys.select(col).where(F.col(col).isNotNull()).distinct())
     n = distinct.count()
-    bits, hashes = bloom_parameters(n, fpp)
+    n_words, n_bits = bloom_parameters(n, fpp)
+    word, bits = _word_and_bits(F.col(col), n_words, n_bits)
     return (
-        distinct.select(col, F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))).alias("_h"))
-        .select(_bit_position(F.col(col), F.col("_h"), bits).alias("_pos"))
-        .groupBy(F.expr("_pos div 64").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_pos % 64 as int))")).alias("bits"))
+        distinct.select(word.alias("word"), bits.alias("bits"))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
         .select(
             "word",
             "bits",
-            F.lit(bits).cast("long").alias("num_bits"),
-            F.lit(hashes).alias("num_hashes"),
+            F.lit(n_words).cast("long").alias("num_words"),
+            F.lit(n_bits).alias("num_hashes"),
             F.lit(n).cast("long").alias("num_items"),
             F.lit(fpp).alias("fpp"),
         )
     )
 
 
+#: Most words of a filter that is sent along as a constant; larger ones are joined.
+CONSTANT_WORDS = 1 << 16
+
+
 def might_contain(key: Column, sketch: DataFrame) -> Column:
     """True where the sketch may contain ``key``; never false for a member, null for null.
 
-    The sketch's words become one constant array (10 bits a country at 1%),
-    so the test is a plain column: it adds no join and no pass over the data,
-    and filters streams too. An empty sketch contains nothing.
+    The sketch's words become one constant array, so the test is a plain
+    column: it adds no join and no pass over the data, and filters streams
+    too. An empty sketch contains nothing. For sketches of up to
+    ``CONSTANT_WORDS`` words; see :func:`bloom_filter` for larger ones.
     """
-    rows = sketch.select("word", "bits", "num_bits", "num_hashes").collect()
+    rows = sketch.select("word", "bits", "num_words", "num_hashes").collect()
     if not rows:
         return F.lit(False)
-    bits, hashes = int(rows[0]["num_bits"]), int(rows[0]["num_hashes"])
-    words = ["0"] * (bits // 64 + 1)
+    words = ["0"] * int(rows[0]["num_words"])
     for row in rows:
         words[row["word"]] = str(row["bits"])
     table = F.split(F.lit(",".join(words)), ",").cast("array<bigint>")
+    word, bits = _word_and_bits(key, len(words), int(rows[0]["num_hashes"]))
+    return F.when(key.isNotNull(), F.get(table, word.cast("int")).bitwiseAND(bits) == bits)
 
-    def is_set(h: int) -> Column:
-        position = _bit_position(key, h, bits)
-        word = F.get(table, F.floor(position / 64).cast("int"))
-        return F.bit_get(word, F.pmod(position, F.lit(64)).cast("int")) == 1
 
-    return F.when(key.isNotNull(), reduce(Column.__and__, [is_set(h) for h in range(hashes)]))
+def bloom_filter(
+    countries: DataFrame, constant_words: int = CONSTANT_WORDS, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps rows whose ``country`` may be one of ``countries``, by a Bloom filter built once.
 
-
-def bloom_prefilter(weather: DataFrame, countries: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+    A small filter is a constant of the test. A larger one is joined by word:
+    each row meets one word of the filter, which is broadcast up to
+    ``max_rows`` words. Works on batches and streams.
+    """
+    sketch = reliable_checkpoint(build_bloom_sketch(countries))
+    first = sketch.first()
+    if first is None or first["num_words"] <= constant_words:
+        member = might_contain(F.col("country"), sketch)
+        return lambda weather: weather.where(member)
+    word, bits = _word_and_bits(F.col("country"), first["num_words"], first["num_hashes"])
+    words = sketch.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
+    words = F.broadcast(words) if fits_broadcast(words, max_rows) else words
+    return lambda weather: weather.join(words, word == F.col("_word")).where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
+def bloom_prefilter(weather: DataFrame, countries: DataFrame) -> DataFrame:
     """Weather rows whose country may have disease history, by a Bloom filter of ``countries``.
 
     All rows of one country are kept or dropped together; null countries are
-    dropped. False positives are removed later by the seasonal join. Beyond
-    ``max_rows`` countries the filter is too large to send to every task, and
-    the exact semi-join does the work. Works on batches and streams.
+    dropped. False positives are removed later by the seasonal join.
     """
-    if not fits_broadcast(countries, max_rows):
-        return with_history(weather, countries, max_rows)
-    return weather.where(might_contain(F.col("country"), build_bloom_sketch(countries)))
+    return bloom_filter(countries)(weather)

@@ -7,12 +7,15 @@ before the limit.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiclime.config import run_folder
 from epiclime.operators import reports as R
 from epiclime.plans import warehouse as wh
+from epiclime.sources.results import read_partitioned
 
 
 def result_log_scan_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -23,6 +26,24 @@ def latest_results_job(spark: SparkSession, warehouse: str, limit: object = None
     return R.latest_results(wh.result_log(spark, warehouse), limit)
 
 
+def latest_appended(spark: SparkSession, path: str, limit: object = None, country: str | None = None) -> DataFrame:
+    """The newest page of a result table that triggers append to, without a scan of the whole table.
+
+    Later triggers write later times, so the page is read from the newest
+    trigger's folder back, until the folders read hold a full page: no older
+    one can have a row of it.
+    """
+    table = read_partitioned(spark, path)
+    epochs = sorted({int(e) for f in table.inputFiles() for e in re.findall(r"/epoch=(\d+)/", f)}, reverse=True)
+    size, taken = R.page_size(limit), 1
+    while True:
+        rows = R.for_country(table.where(F.col("epoch") >= epochs[min(taken, len(epochs)) - 1]), country)
+        if taken >= len(epochs) or rows.limit(size).count() == size:
+            order = [F.col("ingested_at").desc(), *[F.col(c).asc_nulls_first() for c in ("country", "season", "disease", "batch_id")]]
+            return rows.drop("epoch").orderBy(*order).limit(size)
+        taken *= 2
+
+
 def newest_value(log: DataFrame, field: str) -> str:
     """The ``field`` of the newest log row, padded with spaces: a lookup argument
     that exists in any log and exercises the argument trimming."""

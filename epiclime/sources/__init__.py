@@ -12,7 +12,6 @@ from epiclime.sources.topics import (
     distinct_messages,
     read_topic,
     read_topic_stream,
-    streaming_distinct_messages,
     write_topic,
 )
 
@@ -27,7 +26,6 @@ __all__ = [
     "read_topic",
     "read_topic_stream",
     "result_log_scan",
-    "streaming_distinct_messages",
     "write_batches",
     "write_topic",
 ]

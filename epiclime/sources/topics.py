@@ -92,17 +92,6 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def streaming_distinct_messages(df: DataFrame) -> DataFrame:
-    """Streaming form of :func:`distinct_messages`: no message is lost, however late it lands.
-
-    The state keeps the id of every message seen, so that a copy is known
-    whenever it arrives. A watermark would bound it, but Spark then drops
-    every message behind it, not only copies. Run long-lived streams on the
-    RocksDB state store, which keeps the ids on disk.
-    """
-    return df.dropDuplicates(list(MESSAGE_ID))
-
-
 def write_topic(
     messages: DataFrame,
     path: str,

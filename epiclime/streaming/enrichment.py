@@ -31,9 +31,9 @@ from epiclime.operators.profiles import PROFILE_KEYS, score, seasonal_join
 from epiclime.schemas import MESSAGE_ID, RESULT, RESULT_COLUMNS, WEATHER_MEANS
 from epiclime.sources.offsets import RANGES, merge_ranges, offset_ranges, unseen
 from epiclime.sources.results import write_batches
-from epiclime.sources.topics import distinct_messages, streaming_distinct_messages
+from epiclime.sources.topics import distinct_messages
 from epiclime.streaming.common import with_trigger, write_epoch
-from epiclime.streaming.generations import Generations
+from epiclime.streaming.generations import Generations, SeenMessages
 
 _KEYS = ["batch_id", *PROFILE_KEYS]
 
@@ -121,19 +121,21 @@ class DailySums:
 class EnrichmentBatchWriter:
     """The ``foreachBatch`` function of the enrichment with a history snapshot.
 
-    Adds a trigger's sums to those of its days, then replaces the result
-    partitions of the windows it touched. A trigger with no usable weather
-    leaves the results untouched.
+    Takes a trigger's weather messages, adds their sums to those of their days,
+    then replaces the result partitions of the windows it touched. A trigger
+    with no usable weather leaves the results untouched.
     """
 
     def __init__(self, profile: DataFrame, result_path: str, partials_path: str, window_hours: int = 1):
         self.profile = profile
         self.result_path = result_path
+        self.seen = SeenMessages(f"{partials_path}_seen")
         self.sums = DailySums(partials_path, window_hours)
         self.window_hours = window_hours
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        partials = partial_sums(batch, self.window_hours).persist()
+        events = with_history(normalise_weather(self.seen.take(batch, epoch_id)), disease_countries(self.profile))
+        partials = partial_sums(distinct_messages(events), self.window_hours).persist()
         results = None
         try:
             if partials.isEmpty():
@@ -149,12 +151,6 @@ class EnrichmentBatchWriter:
                 results.unpersist()
 
 
-def enrichment_events(weather_stream: DataFrame, profile: DataFrame) -> DataFrame:
-    """Clean weather events of countries with disease history, one per message."""
-    events = with_history(normalise_weather(weather_stream), disease_countries(profile))
-    return streaming_distinct_messages(events)
-
-
 def start_enrichment(
     weather_stream: DataFrame,
     profile: DataFrame,
@@ -167,17 +163,13 @@ def start_enrichment(
     """Start the enrichment stream.
 
     ``profile`` is the disease profile snapshot taken at start (see
-    ``plans.seasonal.profile_snapshot``, which fails when the history has
-    no country). Each result table is paired with one checkpoint: a new
+    ``plans.seasonal.profile_snapshot``, or ``streaming.history.carried_profile``,
+    which reads new messages only; both fail when the history has no country). Each result table is paired with one checkpoint: a new
     checkpoint would restart epoch ids and must get a new result table.
     """
     partials_path = partials_path or checkpoint_path.rstrip("/") + "_partials"
     writer = EnrichmentBatchWriter(profile, result_path, partials_path, window_hours)
-    stream = (
-        enrichment_events(weather_stream, profile)
-        .writeStream.foreachBatch(writer)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    stream = weather_stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_path)
     return with_trigger(stream, trigger).start()
 
 

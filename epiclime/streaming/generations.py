@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiclime.sources.offsets import RANGES, merge_ranges, offset_ranges, unseen
+
 
 class Generations:
     """A table that every trigger writes anew, from what the trigger before it left.
@@ -43,3 +45,20 @@ class Generations:
         path = f"{self.path}/epoch={epoch_id}"
         table.write.mode("overwrite").parquet(path)
         return table.sparkSession.read.schema(self.schema).parquet(path)
+
+
+class SeenMessages:
+    """Which messages of a topic a stream has read, so that copies are known however late they land.
+
+    Kept as ranges of offsets: a topic partition without gaps takes one row,
+    however many messages it has.
+    """
+
+    def __init__(self, path: str):
+        self.ranges = Generations(path, RANGES)
+
+    def take(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """The messages of ``batch`` that no earlier trigger had. Copies within the batch remain."""
+        known = self.ranges.before(batch.sparkSession, epoch_id)
+        self.ranges.write(merge_ranges(known.unionByName(offset_ranges(batch))).coalesce(1), epoch_id)
+        return unseen(batch, known)

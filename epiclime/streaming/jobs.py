@@ -8,18 +8,19 @@ folder, so a result table is always paired with its own checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epiclime.config import run_folder
 from epiclime.operators.clean import normalise_weather, require_rows
-from epiclime.operators.decode import DISEASE_MONITOR_COLUMNS, WEATHER_MONITOR_COLUMNS
 from epiclime.operators.ingest import accepted_readings, check_responses, clean_case_lines
-from epiclime.operators.membership import bloom_prefilter
+from epiclime.operators.membership import bloom_filter
 from epiclime.plans import warehouse as wh
 from epiclime.plans.seasonal import country_snapshot, profile_snapshot
-from epiclime.schemas import CASE_LINE, CASE_EVENT_COLUMNS, CLEAN_WEATHER_COLUMNS, FEED_WEATHER_COLUMNS, LANDED_RESPONSE
+from epiclime.schemas import CASE_LINE, CASE_EVENT_COLUMNS, CLEAN_WEATHER_COLUMNS, ENVELOPE, FEED_WEATHER_COLUMNS, LANDED_RESPONSE
 from epiclime.sources import read_topic_stream
-from epiclime.sources.topics import as_glob, streaming_distinct_messages
+from epiclime.sources.topics import as_glob, distinct_messages
 from epiclime.streaming.common import read_or_empty
 from epiclime.streaming.enrichment import enrichment_result_schema, run_until_caught_up, start_enrichment, start_live_enrichment
 from epiclime.streaming.feeds import start_case_feed, start_weather_feed
@@ -96,12 +97,13 @@ def live_history_enrichment_job(spark: SparkSession, warehouse: str) -> DataFram
 
 def run_monitor(spark: SparkSession, source: str, kind: str, out: str) -> DataFrame:
     """Run the weather or disease monitor over ``source`` into a table under ``out``."""
-    envelopes = read_topic_stream(spark, source)
-    decoded = weather_monitor(envelopes) if kind == "weather" else disease_monitor(envelopes)
-    query = start_monitor(decoded, f"{out}/checkpoint", sink_path=f"{out}/rows", trigger=CAUGHT_UP)
-    run_until_caught_up(query)
-    columns = WEATHER_MONITOR_COLUMNS if kind == "weather" else DISEASE_MONITOR_COLUMNS
-    return read_or_empty(spark, f"{out}/rows", decoded.schema).select(*columns)
+    return _run_monitor(spark, source, weather_monitor if kind == "weather" else disease_monitor, out)
+
+
+def _run_monitor(spark: SparkSession, source: str, decode: Callable[[DataFrame], DataFrame], out: str) -> DataFrame:
+    run_until_caught_up(start_monitor(read_topic_stream(spark, source), decode, f"{out}/checkpoint", f"{out}/rows", CAUGHT_UP))
+    schema = decode(spark.createDataFrame([], ENVELOPE)).schema
+    return read_or_empty(spark, f"{out}/rows", schema).select(*schema.names)
 
 
 def weather_monitor_stream_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -123,10 +125,12 @@ def run_prefilter(spark: SparkSession, weather_source: str, disease_envelopes: D
     restart with the same ``out`` resumes from the checkpoint.
     """
     countries = require_rows(country_snapshot(disease_envelopes), "disease history")
-    events = bloom_prefilter(normalise_weather(read_topic_stream(spark, weather_source)), countries)
-    kept = streaming_distinct_messages(events).select(*CLEAN_WEATHER_COLUMNS)
-    run_until_caught_up(start_monitor(kept, f"{out}/checkpoint", sink_path=f"{out}/rows", trigger=CAUGHT_UP))
-    return read_or_empty(spark, f"{out}/rows", kept.schema).select(*CLEAN_WEATHER_COLUMNS)
+    members = bloom_filter(countries)
+
+    def decode(envelopes: DataFrame) -> DataFrame:
+        return distinct_messages(members(normalise_weather(envelopes))).select(*CLEAN_WEATHER_COLUMNS)
+
+    return _run_monitor(spark, weather_source, decode, out)
 
 
 def weather_prefilter_stream_job(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -30,7 +30,7 @@ def test_monitor_keeps_messages_far_behind_the_newest(spark, tmp_path):
         rows = [tuple(r[by_name[f.name]] for f in ENVELOPE) for r in rows]
         spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
     stream = read_topic_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
-    query = start_monitor(weather_monitor(stream), str(tmp_path / "check"), str(tmp_path / "out"), {"availableNow": True})
+    query = start_monitor(stream, weather_monitor, str(tmp_path / "check"), str(tmp_path / "out"), {"availableNow": True})
     query.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == 400
 

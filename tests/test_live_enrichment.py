@@ -13,6 +13,7 @@ from epiclime.plans import seasonal, warehouse as wh
 from epiclime.schemas import ENVELOPE, RESULT_COLUMNS
 from epiclime.sources.offsets import merge_ranges, offset_ranges, unseen
 from epiclime.streaming.enrichment import EnrichmentBatchWriter, LiveEnrichmentWriter
+from epiclime.streaming.history import carried_profile
 from epiclime.streaming.jobs import run_live_enrichment
 from tests import pipeline_oracle as oracle
 from tests.helpers import assert_same_rows
@@ -126,11 +127,10 @@ def test_a_trigger_reads_one_folder_a_day(spark, monkeypatch):
     out = tempfile.mkdtemp(prefix="sums-")
     profile = spark.createDataFrame([("x", "Spring", "flu", 1.0)], "country string, season string, disease string, avg_infection_rate double")
     writer = EnrichmentBatchWriter(profile, f"{out}/results", f"{out}/partials")
-    from epiclime.operators.clean import normalise_weather
-
     for epoch in range(5):
-        events = [] if epoch == 3 else [weather(epoch, 10 * epoch, float(epoch))]
-        writer(normalise_weather(spark.createDataFrame(events, ENVELOPE)), epoch)
+        # Each trigger but the fourth brings a new message and a copy of the first one.
+        events = [] if epoch == 3 else [weather(epoch, 10 * epoch, float(epoch)), weather(0, 0, 0.0)]
+        writer(spark.createDataFrame(events, ENVELOPE), epoch)
     newest = spark.read.parquet(f"{out}/partials_newest/epoch=4").collect()
     assert [r.written for r in newest] == [4]
     sums = spark.read.parquet(f"{out}/partials/day={newest[0].day}/epoch=4").select("sum_temperature", "n_temperature").collect()
@@ -160,3 +160,26 @@ def test_reports_before_the_weather_make_it_equal_the_backfill(spark, tiny):
     backfill = seasonal.hourly_seasonal_analysis(wh.weather_topic(spark, tiny), wh.disease_topic(spark, tiny))
     last = spark.read.parquet(wh.table_path(tiny, wh.WEATHER_TOPIC)).agg(F.max(F.floor(F.unix_seconds("timestamp") / 3600))).first()[0]
     assert_same_rows(found.select(*RESULT).collect(), backfill.where(F.col("batch_id") < last).select(*RESULT).collect())
+
+
+def test_the_carried_profile_equals_a_full_read(spark, tiny, tmp_path):
+    topic, landing = spark.read.schema(ENVELOPE).parquet(wh.table_path(tiny, wh.DISEASE_TOPIC)), str(tmp_path / "topic")
+    half = F.pmod(F.xxhash64("offset"), F.lit(2))
+    for n in range(2):
+        # The second part repeats some messages of the first.
+        topic.where((half == n) | (F.col("offset") % 7 == 0)).write.mode("append").parquet(landing)
+        found = carried_profile(spark, landing, str(tmp_path / "out"))
+        assert_same_rows(found.collect(), seasonal.profile_snapshot(spark.read.schema(ENVELOPE).parquet(landing)).collect())
+    assert_same_rows(carried_profile(spark, landing, str(tmp_path / "out")).collect(), found.collect())
+
+
+def test_the_newest_page_reads_the_newest_triggers(spark, tmp_path):
+    from epiclime.plans.reporting import latest_appended
+
+    rows = [(e, e, "b" if i else "a", "Winter", "flu", START + timedelta(minutes=e)) for e in range(20) for i in range(3)]
+    table = spark.createDataFrame(rows, "epoch long, batch_id long, country string, season string, disease string, ingested_at timestamp")
+    table.write.partitionBy("epoch").parquet(str(tmp_path / "results"))
+    page = latest_appended(spark, str(tmp_path / "results"), 5)
+    assert [(r["batch_id"], r["country"]) for r in page.collect()] == [(19, "a"), (19, "b"), (19, "b"), (18, "a"), (18, "b")]
+    assert "epoch#" in page._jdf.queryExecution().toString() and ">= 18" in page._jdf.queryExecution().toString()
+    assert [r["batch_id"] for r in latest_appended(spark, str(tmp_path / "results"), 25, "A ").collect()] == list(range(19, -1, -1))

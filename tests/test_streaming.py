@@ -191,15 +191,14 @@ def test_disease_monitor_values_as_sent(spark, odd):
     assert_same_rows([tuple(r) for r in rows], expected)
 
 
-def test_monitor_prints_to_the_console(spark, tiny):
+def test_monitor_prints_to_the_console(spark, tiny, capsys):
     from epiclime.sources import read_topic_stream
     from epiclime.streaming.enrichment import run_until_caught_up
     from epiclime.streaming.monitors import disease_monitor, start_monitor
 
     out = tempfile.mkdtemp(prefix="console-")
-    decoded = disease_monitor(read_topic_stream(spark, wh.table_path(tiny, wh.DISEASE_TOPIC)))
-    query = start_monitor(decoded, f"{out}/checkpoint", trigger={"availableNow": True})
-    run_until_caught_up(query)
-    read = sum(p["numInputRows"] for p in query.recentProgress)
-    assert read == spark.read.parquet(wh.table_path(tiny, wh.DISEASE_TOPIC)).count()
+    topic = wh.table_path(tiny, wh.DISEASE_TOPIC)
+    run_until_caught_up(start_monitor(read_topic_stream(spark, topic), disease_monitor, f"{out}/checkpoint", trigger={"availableNow": True}))
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|") and "infection_rate" not in line]
+    assert len(printed) == disease_monitor(spark.read.parquet(topic)).count()
     assert os.listdir(f"{out}/checkpoint/commits")
