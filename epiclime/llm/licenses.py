@@ -16,23 +16,51 @@ from pyspark.sql import functions as F
 
 from epiclime.llm.common import table
 
+#: Licences that are named in notices: SPDX name, then the names that people write.
+NAMES = [
+    ("Apache-2.0", ["Apache License 2.0", "Apache License, Version 2.0"]),
+    ("MIT", ["MIT License"]),
+    ("ISC", ["ISC License"]),
+    ("GPL-3.0", ["GNU General Public License v3.0", "GNU General Public License, version 3"]),
+    ("GPL-2.0", ["GNU General Public License v2.0", "GNU General Public License, version 2"]),
+    ("LGPL-3.0", ["GNU Lesser General Public License v3.0", "GNU Lesser General Public License, version 3"]),
+    ("LGPL-2.1", ["GNU Lesser General Public License v2.1", "GNU Lesser General Public License, version 2.1"]),
+    ("AGPL-3.0", ["GNU Affero General Public License v3.0", "GNU Affero General Public License, version 3"]),
+    ("BSD-3-Clause", ["BSD 3-Clause License"]),
+    ("BSD-2-Clause", ["BSD 2-Clause License"]),
+    ("MPL-2.0", ["Mozilla Public License 2.0"]),
+    ("CC-BY-4.0", ["Creative Commons Attribution 4.0 International License"]),
+    ("CC-BY-SA-4.0", ["Creative Commons Attribution-ShareAlike 4.0 International License"]),
+    ("CC-BY-NC-4.0", ["Creative Commons Attribution-NonCommercial 4.0 International License"]),
+    ("CC-BY-NC-SA-4.0", ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"]),
+]
+
+
+def notices(names: list[tuple[str, list[str]]]) -> list[tuple[str, str]]:
+    """The usual short notices of each licence, and its name as a line of its own."""
+    found = []
+    for spdx, written in names:
+        found.append((spdx, f"SPDX-License-Identifier: {spdx}"))
+        if spdx.startswith("CC-"):
+            found.append((spdx, f"Licensed under CC {spdx[3:-4]} 4.0"))
+        for name in written:
+            found += [(spdx, name), (spdx, f"Licensed under the {name}")]
+            # In longer notices, another verb makes little difference.
+            found.append((spdx, f"Released under the {name}" if len(name.split()) < 4 else f"This work is licensed under the {name}"))
+    return found
+
+
 #: Notices and opening sentences by which licences are recognised: SPDX name, then text.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    *notices(NAMES),
+    ("Apache-2.0", "Licensed under version 2.0 of the Apache License"),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:'),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
@@ -41,9 +69,13 @@ TEMPLATES = [
 SIMILARITY = 0.8
 
 
-def _bigrams(text: str) -> list[str]:
+def _bigrams_in_order(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return list(dict.fromkeys(" ".join(p) for p in zip(words, words[1:])))
+    return [" ".join(p) for p in zip(words, words[1:])]
+
+
+def _bigrams(text: str) -> list[str]:
+    return list(dict.fromkeys(_bigrams_in_order(text)))
 
 
 def telling_phrases(templates: list[tuple[str, str]], similarity: float) -> list[str]:
@@ -69,6 +101,11 @@ def _phrase_pattern(phrases: list[str]) -> str:
     return r"(?i)\b(?:" + "|".join(rf"{first}[\W_]+(?:{'|'.join(rest)})" for first, rest in sorted(after.items())) + r")\b"
 
 
+def is_title(template: str) -> bool:
+    """True for a template that is only a licence's name."""
+    return any(template in written for _, written in NAMES)
+
+
 def _best_match(name: str, template: str, telling: list[str], similarity: float) -> str:
     """SQL for the place in ``pairs`` that is most like a template, null if none is similar enough.
 
@@ -78,12 +115,18 @@ def _best_match(name: str, template: str, telling: list[str], similarity: float)
     length = len(re.findall(r"[^\W_]+", template)) - 1
     listed = ", ".join(f"'{p}'" for p in pairs)
     own = ", ".join(f"'{p}'" for p in telling if p in pairs)
+    # Two sets of sizes a and b can't be similar enough if 2 * min(a, b) < similarity * (a + b).
+    most = len(pairs) * (2 - similarity) / similarity + 1e-9
+    least = len(pairs) * similarity / (2 - similarity) - 1e-9
+    alone = f"if(size(pairs) >= {least} AND size(array_distinct(pairs)) <= {most}, array(-1), array())"
     first, last = f"greatest(0, i - {length - 1})", f"least(i, size(pairs) - {length})"
-    starts = f"flatten(transform(own, i -> if({first} <= {last}, sequence({first}, {last}), array())))"
+    # A licence's bare name counts as a line of its own only: elsewhere, a text may merely speak of it.
+    starts = "array()" if is_title(template) else f"flatten(transform(own, i -> if({first} <= {last}, sequence({first}, {last}), array())))"
     part = f"array_distinct(if(s < 0, pairs, slice(pairs, greatest(s, 0) + 1, {length})))"
     dice = f"transform(array({part}), w -> 2 * size(array_intersect(w, array({listed}))) / (size(w) + {len(pairs)}))[0]"
-    scored = f"array_max(transform(array_distinct(concat(array(-1), {starts})), s -> struct({dice} AS similarity, -s AS place)))"
+    scored = f"array_max(transform(array_distinct(concat({alone}, {starts})), s -> struct({dice} AS similarity, -s AS place)))"
     best = f"transform(filter(array(filter(hits, i -> pairs[i] IN ({own}))), own -> size(own) > 0), own -> {scored})"
+    best = f"filter({best}, b -> b IS NOT NULL)"
     found = f"struct(b.similarity AS similarity, '{name}' AS license, greatest(-b.place, 0) AS start, if(b.place > 0, size(pairs), {length}) AS length)"
     return f"transform(filter({best}, b -> b.similarity >= {similarity - 1e-9}), b -> {found})"
 
@@ -98,7 +141,7 @@ def scan_licenses(docs: DataFrame, key: str, templates: list[tuple[str, str]] =
     pattern = _phrase_pattern(telling)
     text = F.col("text")
     # Short notices stand on one line; long ones may run over several.
-    parts = F.array_distinct(F.concat(F.split(text, r"(?<=[.!?:])\s+|[\r\n]+"), F.split(text, r"(?<=[.!?:])\s+|\n\s*\n")))
+    parts = F.array_distinct(F.concat(F.split(text, r"(?<=[.!?])\s+|[\r\n]+"), F.split(text, r"(?<=[.!?])\s+|\n\s*\n")))
     # For a plain explode, Spark would cut every text into parts to see whether there are any.
     found = docs.select(key, "text").filter(text.rlike(pattern)).select(key, F.explode_outer(parts).alias("part")).filter(F.col("part").rlike(pattern))
     words = F.split(F.trim(F.regexp_replace(F.lower("part"), r"[^\p{L}\p{N}]+", " ")), " ")

@@ -114,7 +114,7 @@ def test_quality_of_held_out_texts(spark):
 
 
 def test_license_notices(spark):
-    mit = dict((len(t), t) for n, t in licenses.TEMPLATES if n == "MIT")
+    mit = {len(t): t for n, t in licenses.TEMPLATES if n == "MIT"}
     texts = [
         None, "", "plain text about a license", "Some words |\nReleased under the MIT License.\nMore.", "x. Licensed under CC BY-NC 4.0. y",
         mit[max(mit)].replace(" to ", "\n * to "), "This work is licensed under GNU General Public License, version 3.",
@@ -134,6 +134,41 @@ def test_license_notices_within_longer_sentences(spark):
     assert [(r.license, r.similarity, r.n_notices) for r in rows] == [("MIT", 1.0, 1), ("MIT", 1.0, 1), ("CC-BY-SA-4.0", 1.0, 2), (None, None, 0)]
 
 
+def test_common_notices_name_license_and_version(spark):
+    notices = {
+        "This software is licensed under the Apache License 2.0.": "Apache-2.0", "Released under the GNU General Public License v3.0.": "GPL-3.0",
+        "Licensed under the BSD 3-Clause License.": "BSD-3-Clause", "# SPDX-License-Identifier: MIT": "MIT", "MIT License": "MIT",
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "Distributed under the GNU Affero General Public License v3.0, see below.": "AGPL-3.0", "All images are licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under version 2.0 of the Apache License.": "Apache-2.0", "Released under the GNU General Public License v2.0": "GPL-2.0",
+        "Many people think that the MIT License is short.": None, "The GNU project writes free software.": None,
+    }
+    rows = sorted(licenses.scan_licenses(documents(spark, [f"Some words.\n{n}\nMore words" for n in notices]), "doc_id").collect())
+    assert [r.license for r in rows] == list(notices.values())
+
+
+def test_notices_equal_a_comparison_with_every_template(spark):
+    rng = random.Random(16)
+    texts = []
+    for _ in range(150):
+        words = re.findall(r"[^\W_]+", rng.choice(licenses.TEMPLATES)[1])
+        for _ in range(rng.randrange(0, 4)):
+            words[rng.randrange(len(words))] = rng.choice(["the", "this", "license", "2", "3", "mit"])
+        texts.append(" ".join(words))
+    found = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, texts), "doc_id").collect()}
+    for i, text in enumerate(texts):
+        words, best = licenses._bigrams_in_order(text), (0.0, "")
+        for name, template in licenses.TEMPLATES:
+            own = set(licenses._bigrams(template))
+            size = len(licenses._bigrams_in_order(template))
+            parts = [words] + ([] if licenses.is_title(template) else [words[j : j + size] for j in range(len(words) - size + 1)])
+            dice = max(2 * len(own & set(p)) / (len(own) + len(set(p))) for p in parts)
+            best = max(best, (dice, name), key=lambda b: (round(b[0], 9), [-ord(c) for c in b[1]]))
+        similar = best[0] >= licenses.SIMILARITY - 1e-9
+        assert (found[i].license is not None) == similar, (text, best, found[i])
+        assert not similar or abs(found[i].similarity - best[0]) < 1e-9
+
+
 @pytest.mark.parametrize("weights", [{"a": 1.0}, {"a": 0.5, "b": 0.3, "c": 0.2}, {str(i): 1 + i**2 for i in range(20)}])
 def test_sources_stay_within_a_block_of_their_share(weights):
     shares = mixing.whole_shares(weights)
