@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from epiclime.llm import byte_bpe, html_text, language, licenses, mixing, quality, text_duplicates, urls, vector_duplicates, vector_search
+from epiclime.llm import byte_bpe, contamination, html_text, language, licenses, mixing, quality, text_duplicates, token_alignment, urls, vector_duplicates, vector_search
 
 JOBS = {
     html_text.page_text_job: "pages",
@@ -21,6 +21,8 @@ JOBS = {
     quality.document_quality_job: "documents",
     mixing.mixed_documents_job: "documents",
     vector_duplicates.embedding_duplicates_job: "embeddings",
+    token_alignment.token_alignment_job: "documents",
+    contamination.contaminated_documents_job: "documents",
 }
 
 
@@ -28,7 +30,7 @@ JOBS = {
 def hollow(request, spark, tiny, tmp_path_factory):
     """A warehouse whose tables have the given number of rows, all columns but the ids null."""
     folder = str(tmp_path_factory.mktemp("hollow"))
-    for name in ("documents", "labels", "pages", "embeddings"):
+    for name in ("documents", "labels", "pages", "embeddings", "benchmark"):
         rows = spark.read.parquet(os.path.join(tiny, f"{name}.parquet")).limit(request.param)
         ids = [f.name.endswith("_id") for f in rows.schema]
         columns = [F.col(f.name) if i else F.lit(None).cast(f.dataType).alias(f.name) for f, i in zip(rows.schema, ids)]
