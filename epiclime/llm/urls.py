@@ -23,6 +23,9 @@ SMOOTHING = 2.0
 #: Share of accepted URLs that the calibrated threshold may reject.
 FALSE_ALARMS = 0.02
 
+#: One in so many URLs is kept from training, to set the threshold on.
+HELD_OUT = 5
+
 #: (host, path, verdict): a rule fits its host and all subdomains.
 RULES = [
     ("com", "/", "allow"),
@@ -106,19 +109,21 @@ def score_urls(urls: DataFrame, key: str, model: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, key: str, rules: list[tuple[str, str, str]]) -> DataFrame:
     """``key``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of each row's ``url``.
 
-    The longest fitting rule decides. URLs that rules decide train the models
-    and set the threshold by which the others are judged: the score that all but
-    a small share of the accepted ones reach. Without accepted and rejected
-    URLs to learn from, and for null or empty URLs, the verdict is ``allow``.
+    The longest fitting rule decides. URLs that rules decide train the models,
+    but for one in ``HELD_OUT``. These set the threshold by which the others are
+    judged: the score that all but a small share of the accepted ones reach.
+    Without accepted and rejected URLs to learn from, or accepted ones held
+    out, and for null or empty URLs, the verdict is ``allow``.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select(key, "url", host.alias("host"), path.alias("path"))
     rule, verdict = match_rules(F.col("host"), F.col("path"), rules)
     parts = parts.select("*", rule.alias("rule"), verdict.alias("by_rule"))
-    known = parts.filter(F.col("by_rule").isNotNull()).select("url", (F.col("by_rule") == "allow").alias("accepted"))
+    parts = parts.withColumn("held_out", F.coalesce(F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0, F.lit(False)))
+    known = parts.filter(F.col("by_rule").isNotNull() & ~F.col("held_out")).select("url", (F.col("by_rule") == "allow").alias("accepted"))
     scored = reliable_checkpoint(score_urls(parts, key, learn_url_model(known)))
     judged = parts.drop("url").join(scored, key, "left")
-    threshold = judged.filter("by_rule = 'allow'").agg(F.percentile_approx("score", FALSE_ALARMS)).first()[0]
+    threshold = judged.filter("by_rule = 'allow' AND held_out").agg(F.percentile_approx("score", FALSE_ALARMS)).first()[0]
     both = judged.filter("by_rule = 'block'").limit(1).count() and threshold is not None
     by_model = F.when(F.col("score") < threshold, "block").otherwise("allow") if both else F.lit("allow")
     return judged.select(key, "host", "path", "rule", F.coalesce("by_rule", by_model).alias("verdict"), "score")
