@@ -89,3 +89,18 @@ def test_dashboard_jobs_take_a_limit_and_a_country(spark, tiny):
     assert reporting.dashboard_kpis_job(spark, tiny, 2).first()["total"] == 2
     selected = reporting.dashboard_world_map_job(spark, tiny, country=country).where("is_selected").collect()
     assert all(r["name"].strip().lower() == country.strip().lower() for r in selected)
+
+
+def test_dashboard_page_holds_every_figure(spark, tiny):
+    import json
+
+    page = reporting.dashboard_page_job(spark, tiny, limit=50).collect()
+    names = {r["figure"] for r in page}
+    assert names == {"kpis", "infection_ranking", "humidity_donut", "world_map", "table", "scatter", "country_options"}
+    for name in names - {"country_options"}:
+        job = getattr(reporting, f"dashboard_{name}_job")
+        expected = [json.loads(x) for x in job(spark, tiny, limit=50).toJSON().collect()]
+        found = [json.loads(r["row"]) for r in page if r["figure"] == name]
+        assert_same_rows(*[[tuple(v for item in sorted(row.items()) for v in item) for row in rows] for rows in (found, expected)])
+    options = {json.loads(r["row"])["country"] for r in page if r["figure"] == "country_options"}
+    assert options == {r[0] for r in reporting.dashboard_country_options_job(spark, tiny, limit=50).collect()}

@@ -105,10 +105,12 @@ def test_disease_monitor_keeps_values_as_sent(spark, odd):
     assert len({(r["partition"], r["offset"]) for r in rows}) == len(rows)
 
 
-def test_quarantine_lists_non_objects(spark, odd):
-    quarantined = seasonal.weather_message_quarantine_job(spark, odd)
+@pytest.mark.parametrize("topic", [wh.WEATHER_TOPIC, wh.DISEASE_TOPIC])
+def test_quarantine_lists_non_objects(spark, odd, topic):
+    job = seasonal.weather_message_quarantine_job if topic == wh.WEATHER_TOPIC else seasonal.disease_message_quarantine_job
+    quarantined = job(spark, odd)
     expected = set()
-    for (_, p, o), r in _expected_monitor(wh.table_path(odd, wh.WEATHER_TOPIC)).items():
+    for (_, p, o), r in _expected_monitor(wh.table_path(odd, topic)).items():
         try:
             obj = json.loads(r["value"].decode("utf-8", "replace"))
         except ValueError:
