@@ -18,7 +18,7 @@ BLOCKS = ASIDE | SKIPPED | set(
 _ENDED_BY = {
     "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "head": {"body"},
     "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "tr": {"tr", "tbody", "tfoot"},
-}
+}
 #: Words in class, id and role that mark a branch as no part of the article.
 _MARKS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notification"

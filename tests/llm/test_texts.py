@@ -118,7 +118,7 @@ def test_license_notices(spark):
     texts = [
         None, "", "plain text about a license", "Some words |\nReleased under the MIT License.\nMore.", "x. Licensed under CC BY-NC 4.0. y",
         mit[max(mit)].replace(" to ", "\n * to "), "This work is licensed under GNU General Public License, version 3.",
-    ]
+    ]
     rows = sorted(licenses.scan_licenses(documents(spark, texts), "doc_id").collect())
     assert [r.license for r in rows] == [None, None, None, "MIT", "CC-BY-NC-4.0", "MIT", "GPL-3.0"]
     assert [r.n_notices > 0 for r in rows] == [r.license is not None for r in rows]
@@ -129,7 +129,7 @@ def test_license_notices_within_longer_sentences(spark):
         "This project is licensed under the MIT License.", "Copyright (c) 2021 Acme Inc, released under the MIT License.",
         "All code here is licensed under the MIT License, and all of the pictures are licensed under CC BY-SA 4.0 unless they say otherwise.",
         "The licensed version of the program is sold under another name.",
-    ]
+    ]
     rows = sorted(licenses.scan_licenses(documents(spark, texts), "doc_id").collect())
     assert [(r.license, r.similarity, r.n_notices) for r in rows] == [("MIT", 1.0, 1), ("MIT", 1.0, 1), ("CC-BY-SA-4.0", 1.0, 2), (None, None, 0)]
 
@@ -207,7 +207,7 @@ def test_deviation_from_the_weights_does_not_grow(spark, weights):
 def test_url_rules_and_model(spark):
     known = [("https://A.com/x?q", "a.com", "/x", "com/", "allow"), ("http://b.example.com/en/1#t", "b.example.com", "/en/1", "example.com/en/", "block"),
              ("http://www.example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/", "allow"), ("http://x.net/es/", "x.net", "/es/", "net/es/", "block"),
-             ("http://notcom/x", "notcom", "/x", None, None), ("http://a.com?x", "a.com", "", None, None), ("no url", "", "", None, None), (None, "", "", None, None)]
+             ("http://notcom/x", "notcom", "/x", None, None), ("http://a.com?x", "a.com", "", None, None), ("no url", "", "", None, None), (None, "", "", None, None)]
     more = [f"http://good{i}.com/news/{i}" for i in range(40)] + [f"http://bad{i}.net/es/casino{i}" for i in range(40)]
     more += ["http://good9.org/news/5", "http://bad7.org/es/casino3"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate([k[0] for k in known] + more)], "page_id long, url string, run string")
