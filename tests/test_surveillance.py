@@ -89,17 +89,17 @@ def test_drift_of_a_history(spark):
         ("x", "flu", 6.0, START, "Winter", hours(1)), ("x", "flu", None, START, "Winter", hours(2)),
         ("x", None, 5.0, START, "Winter", hours(2)), ("y", "flu", 1.0, START, "Winter", hours(-5)),
         ("z", "flu", 0.0, START, "Winter", hours(-5)), ("z", "flu", 1.0, START, "Winter", hours(5)),
-    ]
+    ]
     got = history_drift(spark.createDataFrame(rows, HISTORY), "2025-01-01T00:00:00Z").collect()
     assert_same_rows(got, [
         ("x", "Winter", "flu", 2, 6.0, 2, 3.0, 2.0), ("x", "Winter", None, 1, 5.0, 0, None, None),
         ("z", "Winter", "flu", 1, 1.0, 1, 0.0, None),
-    ])
+    ])
 
 
 def test_exposure_counts_the_readings_of_the_days_before(spark):
     cases = [("x", "flu", 2.0, hours(24 * 30 + 5)), ("x", "flu", None, hours(24 * 30)), ("x", None, 1.0, hours(24 * 30 + 23)),
-             ("x", "flu", 1.0, hours(24 * 31)), ("y", "flu", 1.0, hours(0))]
+             ("x", "flu", 1.0, hours(24 * 31)), ("y", "flu", 1.0, hours(0))]
     times = [24 * 2 - 0.01, 24 * 2, 24 * 20, 24 * 30 - 0.01, 24 * 30, 24 * 40]
     sources = [s for _, s in WEATHER_MEANS]
     readings = [("x", hours(h), *[float(i) if s != "pressure" else None for s in sources]) for i, h in enumerate(times)]
@@ -112,7 +112,7 @@ def test_exposure_counts_the_readings_of_the_days_before(spark):
     assert_same_rows(got.collect(), [
         ("x", "flu", day, 2, 2.0, 3, 2.0, None), ("x", None, day, 1, 1.0, 3, 2.0, None),
         ("x", "flu", day + timedelta(days=1), 1, 1.0, 3, 3.0, None), ("y", "flu", START.date(), 1, 1.0, 0, None, None),
-    ])
+    ])
 
 
 def test_forecast_beats_the_mean_and_ignores_the_future(spark, small):
