@@ -7,9 +7,13 @@ in three; whichever third holds the difference, the other two agree. The
 signatures are the contents of two thirds of each partition, and similar sets
 share at least one.
 
+Sets joined by signatures form families. Passages that very many texts share
+can chain unrelated sets to one large family, which is then parted by its sets'
+rarest shingles: similar sets have one of these in common.
+
 Only sets that can have a partner at all get signatures: one with too many
-shingles that no other set has is set aside first. Sets joined by signatures
-are then compared in full.
+shingles that no other set has is set aside first. The sets of a family are
+compared in full.
 """
 
 from __future__ import annotations
@@ -37,6 +41,10 @@ SHINGLE_WORDS = 5
 PROBED = 0.3
 #: Sets below this size have one partition for each shingle.
 SMALL = 64
+#: Families of more sets are parted by rare shingles.
+LARGE_FAMILY = 128
+#: Most shingles whose frequency is broadcast: those that make up more than this part of all.
+FREQUENT = 200_000
 #: Total number of shingles in a block of sets that one task compares.
 BLOCK_SHINGLES = 2_000_000
 
@@ -123,6 +131,26 @@ def _sign(batch, hashes, counts):
     return pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(x)) for x in zip(*signed)), pa.array(nodes)], names=["signature", "band", "node"])
 
 
+def _count(batch, hashes, counts):
+    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], names=["shingle"])
+
+
+def rarest(hashes: np.ndarray, counts: np.ndarray, frequent: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest fifth of each set's shingles and one more, and how many these are.
+
+    ``frequent`` holds sorted hashes and ``times`` their frequencies; all others
+    count as rarer. Of two similar sets, each has at most a fifth of its
+    shingles for itself, so the rarest one in common is among these in both.
+    """
+    place = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
+    known = frequent[place] == hashes if len(frequent) else np.zeros(len(hashes), bool)
+    often = np.where(known, times[place], 0) if len(frequent) else np.zeros(len(hashes), np.int64)
+    ordered = hashes[np.lexsort((hashes, often, np.repeat(np.arange(len(counts)), counts)))]
+    n = np.where(counts > 0, counts // 5 + 1, 0)
+    first = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts) < np.repeat(n, counts)
+    return ordered[first], n
+
+
 def _carry(batch, hashes, counts):
     offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
     return pa.RecordBatch.from_arrays([batch.column("buckets"), batch.column("node"), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))], names=["buckets", "node", "shingles"])
@@ -157,6 +185,33 @@ def _link(table: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(least[moved])], names=["a", "b"]) if moved.any() else None
 
 
+def _sharing(signed: DataFrame) -> DataFrame:
+    """The rows of ``signed`` (``signature``, ``member``, ...) whose signature others have too, with its ``least`` member instead."""
+    shared = signed.groupBy("signature").agg(F.min("member").alias("least"), F.max("member").alias("most")).filter("least < most")
+    return reliable_checkpoint(signed.join(shared, "signature").drop("signature", "most").distinct())
+
+
+def _families(near: DataFrame) -> DataFrame:
+    return connected_components(near.select(F.col("member").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "member")
+
+
+def _part_by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """``node`` and ``part`` for the sets of ``texts`` that share one of their rarest shingles with others."""
+    counted = reliable_checkpoint(_per_text(texts, [], "shingle long", _count).groupBy("shingle").agg(F.count("*").alias("times")))
+    total = counted.agg(F.sum("times")).first()[0] or 0
+    # No more than FREQUENT shingles can each make up more than this part of the total.
+    often = counted.filter(F.col("times") > max(1, total / FREQUENT)).toArrow()
+    hashes = often.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    frequent = texts.sparkSession.sparkContext.broadcast((hashes[order], often.column("times").to_numpy()[order]))
+
+    def file(batch, hashes, counts):
+        found, n = rarest(hashes, counts, *frequent.value)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.repeat(batch.column("node").to_numpy(), n))], names=["signature", "member"])
+
+    return _families(_sharing(_per_text(texts, ["node"], "signature long, member long", file))).toDF("node", "part")
+
+
 def near_duplicate_texts(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Per document: ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links.
 
@@ -178,11 +233,15 @@ def near_duplicate_texts(docs: DataFrame, key: str, text: str = "text") -> DataF
 
     # Sets that share signatures form a family, in each band apart: a pair that links meets in one band.
     signed = _per_text(texts_of(able), ["node"], "signature long, band byte, node long", _sign)
-    signed = signed.select("signature", "node", F.xxhash64("node", "band").alias("member"))
-    shared = signed.groupBy("signature").agg(F.min("member").alias("least"), F.max("member").alias("most")).filter("least < most")
-    near = reliable_checkpoint(signed.join(shared, "signature").select("member", "node", "least").distinct())
-    families = connected_components(near.select(F.col("member").alias("a"), F.col("least").alias("b")))
-    members = near.select("member", "node").distinct().join(families, F.col("member") == families["node"]).drop(families["node"])
+    near = _sharing(signed.select("signature", "node", F.xxhash64("node", "band").alias("member")))
+    members = near.select("member", "node").distinct().join(_families(near), "member")
+    large = members.groupBy("component").agg(F.count("*").alias("sets")).filter(F.col("sets") > LARGE_FAMILY).select("component", F.lit(True).alias("is_large"))
+    members = reliable_checkpoint(members.join(large, "component", "left").select("node", "component", "is_large"))
+    if not members.filter("is_large").isEmpty():
+        parts = _part_by_rare_shingles(texts_of(able.join(members.filter("is_large").select("node").distinct(), "node")))
+        # A set of a large family that shares no rare shingle has no partner there.
+        members = members.join(parts, "node", "left").filter("is_large IS NULL OR part IS NOT NULL")
+        members = members.withColumn("component", F.when(F.col("is_large"), F.xxhash64("component", "part")).otherwise(F.col("component")))
     members = reliable_checkpoint(members.groupBy("node").agg(F.collect_set("component").alias("buckets")).join(able, "node"))
 
     sets = _per_text(texts_of(members), ["buckets", "node"], "buckets array<long>, node long, shingles array<long>", _carry)

@@ -287,3 +287,50 @@ def test_document_digests(spark, tiny):
     docs = spark.read.parquet(os.path.join(tiny, "documents.parquet")).select("doc_id", "text").collect()
     found = {r.doc_id: r.decoded_sha256 for r in byte_bpe.token_digests_job(spark, tiny).collect()}
     assert found == {d.doc_id: hashlib.sha256((d.text or "").encode()).hexdigest() for d in docs}
+
+
+@pytest.mark.parametrize("large", [2, text_duplicates.LARGE_FAMILY])
+def test_a_common_passage_adds_few_comparisons(spark, monkeypatch, large):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    passage = sentence(rng, vocabulary, 100)
+    plain, joined = [], []
+    for _ in range(100):
+        body, own = [rng.choice(vocabulary) for _ in range(200)], sentence(rng, vocabulary, 100)
+        for copy in range(4):
+            body[copy * 50] = rng.choice(vocabulary)
+            plain.append(" ".join([*body, own]))
+            joined.append(" ".join([*body, passage]))
+    compared = []
+
+    def watch(rows, *args):
+        compared.append(sum(r["count"] ** 2 for r in rows.groupBy("bucket").count().collect()))
+        return compare_groups(rows, *args)
+
+    compare_groups = text_duplicates.compare_groups
+    monkeypatch.setattr(text_duplicates, "compare_groups", watch)
+    monkeypatch.setattr(text_duplicates, "LARGE_FAMILY", large)
+    for texts in (plain, joined):
+        found = dict(text_duplicates.near_duplicate_texts(documents(spark, texts), "doc_id").select("doc_id", "component_id").collect())
+        assert [found[i] for i in range(len(texts))] == [component for _, component in reachable(texts)]
+    assert compared[1] < 2 * compared[0]
+
+
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(3)
+    texts = [sentence(rng, ENGLISH, 20) for _ in range(2000)] + [sentence(rng, GERMAN, 20) for _ in range(5)]
+    docs = documents(spark, texts, langs=["en"] * 2000 + ["de"] * 5)
+    profiles = language.learn_profiles(docs, "doc_id", training_rows=20)
+    assert set(profiles) == {"de", "en"}
+    found = language.identify(documents(spark, [sentence(rng, GERMAN, 20)]), profiles).first()
+    assert found.lang_pred == "de"
+
+
+def test_many_sources_have_a_small_plan(spark):
+    weights = {f"s{i}": 1 + i % 97 for i in range(3000)}
+    slots = 10 * len(weights)
+    cycles = mixing.nested_cycles(weights, slots, 1e6)
+    assert sum(len(places) for own, _ in cycles for _, places in own.values()) + sum(len(free) for _, free in cycles) <= slots * len(cycles)
+    docs = spark.range(9000).selectExpr("id", "concat('s', id % 3000) AS source")
+    placed = mixing.mix_positions(docs, "id", "source", weights)
+    assert placed.select("mix_position").distinct().count() == 9000
