@@ -86,16 +86,18 @@ def nested_cycles(weights: dict[str | None, float], slots: int, horizon: float)
         weights, span = {s: x for s, x in due.items() if x}, span * slots / left
 
 
-def _slot(depth: int, cycles: int, slots: int, block: str) -> str:
-    """SQL for the slot of a source's block in the cycle at ``depth``, from the source's ``cycles``."""
+def _slot(depth: int, free: list[list[int]], slots: int, block: str) -> str:
+    """SQL for the slot of a source's block in the cycle at ``depth``, from the source's ``cycles`` and the ``free`` slots of all."""
     own, j = f"cycles[{depth}]", f"j{depth}"
     fixed = f"({j} - floor({j} * {own}.ratio))"
     share = f"greatest(size({own}.slots), 1)"
     found = f"{fixed} div {share} * {slots} + get({own}.slots, cast({fixed} % {share} AS int))"
-    if depth + 1 < cycles:
-        below = _slot(depth + 1, cycles, slots, f"floor({j} * {own}.ratio)")
-        n_free = f"greatest(size({own}.free), 1)"
-        freed = f"transform(array({below}), v -> v div {n_free} * {slots} + get({own}.free, cast(v % {n_free} AS int)))[0]"
+    if depth + 1 < len(free):
+        below = _slot(depth + 1, free, slots, f"floor({j} * {own}.ratio)")
+        n_free = len(free[depth])
+        # A constant that the optimizer turns into one array for all rows.
+        places = f"cast(split('{','.join(map(str, free[depth]))}', ',') AS array<int>)"
+        freed = f"transform(array({below}), v -> v div {n_free} * {slots} + get({places}, cast(v % {n_free} AS int)))[0]"
         found = f"if(floor(({j} + 1) * {own}.ratio) > floor({j} * {own}.ratio), {freed}, {found})"
     return f"transform(array({block}), {j} -> {found})[0]"
 
@@ -126,9 +128,9 @@ def mix_positions(docs: DataFrame, key: str, source: str, weights: dict[str | No
     slots, total = max(CYCLE, 10 * len(weights)), sum(weights.values())
     horizon = max(counts.get(s, 1) / BLOCK_ROWS * total / w for s, w in weights.items())
     cycles = nested_cycles(weights, slots, horizon)
-    # A row for each source, with the slots of a few cycles.
-    plan = [(s, -(-counts.get(s, 1) // GROUP_ROWS), [(*own.get(s, (0.0, [])), free) for own, free in cycles]) for s in weights]
-    plan = F.broadcast(spark.createDataFrame(plan, "name string, n_groups long, cycles array<struct<ratio: double, slots: array<int>, free: array<int>>>"))
+    # A row for each source with its own slots of a few cycles: at most ten numbers a source and cycle in all.
+    plan = [(s, -(-counts.get(s, 1) // GROUP_ROWS), [own.get(s, (0.0, [])) for own, _ in cycles]) for s in weights]
+    plan = F.broadcast(spark.createDataFrame(plan, "name string, n_groups long, cycles array<struct<ratio: double, slots: array<int>>>"))
     # A large source is numbered in groups of bounded size; each group starts where the one before it ends.
     rows = rows.join(plan.drop("cycles"), F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn("part", F.expr("pmod(xxhash64(key), n_groups)"))
     starts = rows.groupBy(F.col("source").alias("name"), F.col("part").alias("of_part")).count()
@@ -137,7 +139,7 @@ def mix_positions(docs: DataFrame, key: str, source: str, weights: dict[str | No
     rows = rows.join(starts, F.col("source").eqNullSafe(F.col("name")) & (F.col("part") == F.col("of_part"))).drop("name")
     rows = rows.withColumn("number", F.col("start") + F.col("place")).withColumn("block", F.expr(f"number div {BLOCK_ROWS}"))
     rows = rows.join(plan.drop("n_groups"), F.col("source").eqNullSafe(F.col("name")))
-    position = f"{_slot(0, len(cycles), slots, 'block')} * {BLOCK_ROWS} + number % {BLOCK_ROWS}"
+    position = f"{_slot(0, [free for _, free in cycles], slots, 'block')} * {BLOCK_ROWS} + number % {BLOCK_ROWS}"
     return rows.selectExpr("row.*", "block AS mix_block", f"{position} AS mix_position")
 
 
