@@ -53,15 +53,19 @@ def list_column(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
-def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df`` (all, if fewer), chosen by a hash of ``key``.
+def bounded_sample(df: DataFrame, key: str, rows: int, each: str | None = None) -> DataFrame:
+    """About ``rows`` rows of ``df`` (all, if fewer), chosen by a hash of ``key``; with ``each``, so many for each value of that column.
 
     The choice depends on the keys alone, so a recomputed task picks the same rows.
     """
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
+    if each:
+        totals = df.groupBy(each).agg(F.count("*").alias("_total"))
+        return df.join(totals, each).filter(draw * F.col("_total") < (1 << 30) * rows).select(*df.columns)
     total = df.count()
     if total <= rows:
         return df
-    return df.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < int((1 << 30) * rows / total))
+    return df.filter(draw < int((1 << 30) * rows / total))
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -77,10 +77,10 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     return out
 
 
-def learn_profiles(docs: DataFrame, key: str, training_rows: int = 20_000) -> dict[str, np.ndarray]:
-    """A vector for each language of ``docs.lang``, from a sample of about ``training_rows`` documents.
+def learn_profiles(docs: DataFrame, key: str, training_rows: int = 5_000) -> dict[str, np.ndarray]:
+    """A vector for each language of ``docs.lang``, from a sample of about ``training_rows`` documents of each.
 
-    Rows without a language or without letters teach nothing.
+    A language with fewer documents is learnt from all of them. Rows without a language or without letters teach nothing.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +91,7 @@ def learn_profiles(docs: DataFrame, key: str, training_rows: int = 20_000) -> di
                     sums[lang] = sums.get(lang, 0) + vector
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([v.astype(float) for v in sums.values()], pa.list_(pa.float64()))], names=["lang", "vector"])
 
-    sample = bounded_sample(docs.select(key, "text", "lang").filter(F.col("lang").isNotNull()), key, training_rows)
+    sample = bounded_sample(docs.select(key, "text", "lang").filter(F.col("lang").isNotNull()), key, training_rows, "lang")
     parts = sample.select("text", "lang").mapInArrow(add_up, "lang string, vector array<double>")
     sums = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("x"))
     # A few thousand numbers for each language come back.
