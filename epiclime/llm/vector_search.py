@@ -18,8 +18,12 @@ from pyspark.sql import Window as W
 from epiclime.llm.common import table
 from epiclime.llm.vector_duplicates import usable
 
-#: About the number of vectors of a shard, and the most queries answered at a time.
+#: About the number of vectors of a shard. Every query visits every shard, so shards grow with the table: there are
+#: ``FEW_SHARDS`` of them until each is as large as a task's memory allows.
 SHARD_ROWS = 4096
+FEW_SHARDS = 32
+LARGEST_SHARD = 65_536
+#: The most queries answered at a time.
 QUERY_ROWS = 1024
 
 
@@ -69,7 +73,8 @@ def nearest_neighbours(rows: DataFrame, key: str, vector: str, is_query: Column,
     """
     own = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks")).filter(usable("vector"))
     own = own.withColumn("length", F.size("vector"))
-    shards = own.groupBy("length").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    n = F.count("*")
+    shards = own.groupBy("length").agg(F.greatest(F.least(F.ceil(n / SHARD_ROWS), F.lit(FEW_SHARDS)), F.ceil(n / LARGEST_SHARD)).alias("shards"))
     own = own.join(shards, "length")
     stored = own.select("length", F.expr("pmod(xxhash64(id), shards)").alias("shard"), F.lit(False).alias("asks"), "id", "vector")
     # Every query visits every shard.
