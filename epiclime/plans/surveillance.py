@@ -7,12 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiclime.config import reliable_checkpoint
 from epiclime.functions import normalise_country
 from epiclime.operators.clean import disease_history, normalise_disease, normalise_weather, weather_clean
 from epiclime.operators.country_names import name_mismatches
+from epiclime.operators.estimates import estimated_rates
 from epiclime.operators.gaps import feed_gaps
 from epiclime.operators.history import history_drift, rate_forecast, weather_exposure
 from epiclime.operators.outbreaks import DEVIATIONS, LEAST_RATES, outbreak_periods
+from epiclime.operators.profiles import disease_profile, weather_profile
 from epiclime.operators.result_log import RETRY_WINDOW_SECONDS, current_status, without_retries
 from epiclime.plans import warehouse as wh
 from epiclime.sources.topics import distinct_messages
@@ -72,3 +75,10 @@ def country_name_mismatches_job(spark: SparkSession, warehouse: str) -> DataFram
         "map": wh.gazetteer(spark, warehouse).select(normalise_country(F.col("name")).alias("country")),
     }
     return name_mismatches(sources, wh.locations(spark, warehouse))
+
+
+def estimated_rates_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Infection rates to expect in every country with weather, those without reported cases included."""
+    # Read twice: for its diseases and for its rates.
+    profile = reliable_checkpoint(disease_profile(disease_history(wh.disease_topic(spark, warehouse))))
+    return estimated_rates(weather_profile(weather_clean(wh.weather_topic(spark, warehouse))), profile)
