@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiclime.config import fits_broadcast, reliable_checkpoint
 from epiclime.functions import normalise_country
 from epiclime.schemas import LOG_COLUMNS, WEATHER_MEANS
 
 #: A retried micro-batch appends its rows again within this many seconds.
 RETRY_WINDOW_SECONDS = 60
+_DAY_MICROS = 86_400_000_000
 
 
 def current_status(log: DataFrame) -> DataFrame:
@@ -47,6 +49,36 @@ def _finite(name: str) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
 
 
+def _state() -> Column:
+    """What tells a row from its retry copies: its keys, its time and its finite means."""
+    return F.struct(
+        normalise_country(F.col("country")).alias("country"),
+        "season",
+        "disease",
+        F.unix_micros("ingested_at").alias("at"),
+        *[_finite(name).alias(name) for name, _ in WEATHER_MEANS],
+    )
+
+
+def filed_states(log: DataFrame, width: int) -> DataFrame:
+    """``_key`` and ``_s`` for each finite mean of the rows that have others at most ``width`` microseconds away.
+
+    Rows alone in their window of time can't be copies and are left out. Rows
+    that agree in a mean share a key; a key is a hash, so others may share it.
+    """
+    # Rows at the end of a span of time also stand in the next one, where their copies may be.
+    length = max(width, _DAY_MICROS)
+    spans = F.array_distinct(F.array(*[F.floor((F.col("_s.at") + ahead) / length) for ahead in (0, width)]))
+    group = ["_s.country", "_s.season", "_s.disease", "_span"]
+    around = Window.partitionBy(*group).orderBy("_s.at").rangeBetween(-width, width)
+    states = log.select(_state().alias("_s")).where("_s.at IS NOT NULL").select("_s", F.explode(spans).alias("_span"))
+    near = states.select("*", F.min("_s.at").over(around).alias("_first"), F.max("_s.at").over(around).alias("_last"))
+    near = near.where("_first < _last").select("_s", "_span").distinct()
+    # Adding 0.0 makes one zero of both.
+    keys = [F.when(F.col(f"_s.{m}").isNotNull(), F.xxhash64(*group, F.lit(m), F.col(f"_s.{m}") + 0.0)) for m, _ in WEATHER_MEANS]
+    return near.select(F.explode(F.array_compact(F.array(*keys))).alias("_key"), "_s")
+
+
 def without_retries(log: DataFrame, window_seconds: float = RETRY_WINDOW_SECONDS) -> DataFrame:
     """The log without the rows that a retried micro-batch appended a second time.
 
@@ -56,46 +88,26 @@ def without_retries(log: DataFrame, window_seconds: float = RETRY_WINDOW_SECONDS
     equal. The infection rate may differ, since a restart reloads the
     history. Rows stored at the same time never remove each other.
 
-    Agreement depends on which means both rows hold, so every row is filed
-    under the means it shares with each pattern of present means in the log
-    (at most 63, and one or two in practice). Copies then meet in an equality
-    join on those values and a short span of time, not on the country alone.
+    Most rows are alone in their window of time and are set aside after one
+    pass over keys, times and means. The others are filed under each mean that
+    they hold, so copies meet in an equality join on one mean and a day, not
+    on the country alone.
     """
-    means = [name for name, _ in WEATHER_MEANS]
-    width = F.lit(round(window_seconds * 1_000_000))
-    bit = {name: 1 << i for i, name in enumerate(means)}
-    state = F.struct(
-        normalise_country(F.col("country")).alias("country"),
-        "season",
-        "disease",
-        F.unix_micros("ingested_at").alias("at"),
-        *[_finite(name).alias(name) for name in means],
-    )
-    held = reduce(Column.__add__, [F.when(_finite(m).isNotNull(), bit[m]).otherwise(0) for m in means])
-    patterns = [row[0] for row in log.select(held).distinct().collect()]
-    if not patterns:
-        return log
-    states = log.select(state.alias("_s"), held.alias("_held")).where("_held > 0 AND _s.at IS NOT NULL").distinct()
-
-    shared = F.array_distinct(F.transform(F.array(*map(F.lit, patterns)), lambda p: p.bitwiseAND(F.col("_held"))))
-    filed = states.select("_s", "_held", F.explode(shared).alias("_shared")).where("_shared > 0")
-    values = [F.when(F.col("_shared").bitwiseAND(bit[m]) > 0, F.col(f"_s.{m}")).alias(m) for m in means]
-    key = F.struct("_s.country", "_s.season", "_s.disease", "_shared", *values).alias("_key")
-    span = F.floor(F.col("_s.at") / width)
-    later = filed.select("_s", "_held", "_shared", key, span.alias("_span"))
-    earlier = filed.select(
-        F.col("_s.at").alias("_first"),
-        F.col("_held").alias("_first_held"),
-        key,
-        F.explode(F.array(span, span + 1)).alias("_span"),
-    )
-    copies = later.join(earlier, ["_key", "_span"]).where(
-        (F.col("_s.at") > F.col("_first"))
-        & (F.col("_s.at") - F.col("_first") <= width)
-        & (F.col("_held").bitwiseAND(F.col("_first_held")) == F.col("_shared"))
+    width = round(window_seconds * 1_000_000)
+    filed = reliable_checkpoint(filed_states(log, width))
+    same = [F.col(f"_s.{c}").eqNullSafe(F.col(f"_a.{c}")) for c in ("country", "season", "disease")]
+    agree = [F.coalesce(F.col(f"_s.{m}") == F.col(f"_a.{m}"), F.lit(True)) for m, _ in WEATHER_MEANS]
+    # A shared key alone may be chance; a mean that both hold makes it certain.
+    shared = [(F.col(f"_s.{m}") == F.col(f"_a.{m}")) for m, _ in WEATHER_MEANS]
+    copies = filed.join(filed.withColumnRenamed("_s", "_a"), "_key").where(
+        (F.col("_s.at") > F.col("_a.at"))
+        & (F.col("_s.at") - F.col("_a.at") <= width)
+        & reduce(Column.__and__, same + agree)
+        & F.coalesce(*shared)
     )
-    copies = copies.select("_s").distinct()
-    return log.withColumn("_s", state).join(copies, "_s", "left_anti").select(*log.columns)
+    copies = reliable_checkpoint(copies.select("_s").distinct())
+    few = F.broadcast(copies) if fits_broadcast(copies) else copies
+    return log.withColumn("_s", _state()).join(few, "_s", "left_anti").select(*log.columns)
 
 
 RESULT_LOG_WITHOUT_RETRIES_SQL = """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epiclime.operators.gaps import feed_gaps
 from epiclime.operators.history import history_drift, rate_forecast, weather_exposure
-from epiclime.operators.result_log import without_retries
+from epiclime.operators.result_log import filed_states, without_retries
 from epiclime.plans import seasonal, surveillance
 from epiclime.schemas import ENVELOPE, LOG_COLUMNS, WEATHER_MEANS
 from epiclime.streaming.jobs import run_prefilter
@@ -80,6 +80,19 @@ def test_retries_are_found_by_comparing_all_pairs(spark):
     assert without_retries(log.limit(0)).count() == 0
 
 
+def test_only_rows_with_others_in_their_window_are_compared_once_for_each_mean(spark):
+    names = [name for name, _ in WEATHER_MEANS]
+    # Every pattern of missing means, each row an hour from the next; then one row and its copy.
+    rows = [("x", "Winter", "flu", *[float(i) if i >> j & 1 else None for j in range(6)], hours(i)) for i in range(64)]
+    near = [("x", "Winter", "flu", *[1.0] * 5, None, hours(100 + s / 3600)) for s in (0, 7)]
+    schema = f"country string, season string, disease string, {', '.join(f'{n} double' for n in names)}, ingested_at timestamp"
+    filed = filed_states(spark.createDataFrame(rows + near, schema), 60_000_000).collect()
+    assert len(filed) == 2 * 5 and len({r["_key"] for r in filed}) == 5
+    across_days = [("x", "Winter", "flu", *[1.0] * 6, hours(24 + s / 3600)) for s in (-1, 1)]
+    log = spark.createDataFrame(across_days, schema)
+    assert [r["ingested_at"] for r in without_retries(log).collect()] == [r["ingested_at"] for r in log.limit(1).collect()]
+
+
 HISTORY = "country string, disease string, infection_rate double, event_time timestamp, season string, timestamp timestamp"
 
 
