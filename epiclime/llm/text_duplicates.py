@@ -2,10 +2,11 @@
 
 Sets of similar size fall in one size band. Two sets that are similar enough
 differ in few shingles, so if a band's domain of shingles is dealt into enough
-partitions, some partition holds at most one difference. Each partition is cut
-in three; whichever third holds the difference, the other two agree. The
-signatures are the contents of two thirds of each partition, and similar sets
-share at least one.
+partitions, some partition holds at most two differences. Each partition is cut
+in four; whichever quarters hold the differences, two others agree. The
+signatures are the contents of two quarters of each partition, and similar sets
+share at least one. The fewer partitions there are, the more shingles stand
+behind a signature, and the fewer sets share one for a common passage only.
 
 Sets joined by signatures form families. Passages that very many texts share
 can chain unrelated sets to one large family, which is then parted by its sets'
@@ -41,6 +42,8 @@ SHINGLE_WORDS = 5
 PROBED = 0.3
 #: Sets below this size have one partition for each shingle.
 SMALL = 64
+#: The pairs of a partition's quarters.
+FIRST, SECOND = np.triu_indices(4, 1)
 #: Families of more sets are parted by rare shingles.
 LARGE_FAMILY = 128
 #: Most shingles whose frequency is broadcast: those that make up more than this part of all.
@@ -77,8 +80,8 @@ def bands(n: int) -> list[tuple[int, int]]:
     """
     own = -1 if n < SMALL else int(2 * np.log2(n / SMALL) + 1e-9)
     top = -1 if 1.25 * n < SMALL else int(2 * np.log2(1.25 * n / SMALL) + 1e-9)
-    # At most (a + b) / 9 / 2 partitions can hold two differences; a third more leaves some to spare.
-    return [(b, 0 if b < 0 else int(SMALL * 2 ** ((b + 1) / 2) / 6) + 2) for b in range(own, top + 1)]
+    # At most (a + b) / 9 / 3 partitions can hold three differences; three more are to spare.
+    return [(b, 0 if b < 0 else int(SMALL * 2 ** ((b + 1) / 2) / 13.5) + 3) for b in range(own, top + 1)]
 
 
 def signatures(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,15 +94,15 @@ def signatures(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             out.append(mix(hashes[: len(hashes) // 4 + 1] * np.uint64(67) + salt))
             of.append(np.full(len(out[-1]), band, np.int8))
             continue
-        third = (mix(hashes) % np.uint64(3 * partitions)).astype(np.int64)
-        sums = np.zeros(3 * partitions, np.uint64)
-        np.add.at(sums, third, mix(hashes ^ salt))
-        used = np.bincount(third, minlength=3 * partitions).reshape(-1, 3) > 0
-        sums = sums.reshape(-1, 3)
-        for i, j in ((0, 1), (0, 2), (1, 2)):
-            some = np.flatnonzero(used[:, i] | used[:, j])
-            out.append(mix(mix(sums[some, i] + np.uint64(3 * i + j)) + sums[some, j] * np.uint64(31) + (some * 64 + band).astype(np.uint64)))
-            of.append(np.full(len(some), band, np.int8))
+        quarter = (mix(hashes) % np.uint64(4 * partitions)).astype(np.int64)
+        sums = np.zeros(4 * partitions, np.uint64)
+        np.add.at(sums, quarter, mix(hashes ^ salt))
+        used = np.bincount(quarter, minlength=4 * partitions).reshape(-1, 4) > 0
+        sums = sums.reshape(-1, 4)
+        place, pair = np.nonzero(used[:, FIRST] | used[:, SECOND])
+        both = mix(sums[place, FIRST[pair]] + pair.astype(np.uint64)) + sums[place, SECOND[pair]] * np.uint64(31)
+        out.append(mix(both + (place * 64 + band).astype(np.uint64)))
+        of.append(np.full(len(place), band, np.int8))
     return np.concatenate(out).view(np.int64), np.concatenate(of)
 
 

@@ -61,6 +61,23 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [(r.n_shingles, r.component_id) for r in sorted(found)] == reachable(texts)
 
 
+@pytest.mark.parametrize("size", [64, 90, 200, 500, 3000])
+def test_signatures_join_similar_sets_but_few_that_share_a_passage(size):
+    rng = np.random.default_rng(size)
+
+    def sets(common, n):
+        shared = rng.integers(0, 2**64, common, dtype=np.uint64)
+        return [np.unique(np.append(shared, rng.integers(0, 2**64, size - common, dtype=np.uint64))) for _ in range(n)]
+
+    def meet(a, b):
+        return len(np.intersect1d(text_duplicates.signatures(a)[0], text_duplicates.signatures(b)[0])) > 0
+
+    # Of 2 * size - common shingles in all, 80 of 100 are shared.
+    assert all(meet(*sets(-(-8 * size // 9), 2)) for _ in range(200))
+    if size in (200, 500):
+        assert sum(meet(*sets(size // 4, 2)) for _ in range(200)) < 100
+
+
 def test_no_documents(spark):
     none = documents(spark, []).limit(0)
     assert text_duplicates.near_duplicate_texts(none, "doc_id").count() == 0
