@@ -9,8 +9,8 @@ share at least one. The fewer partitions there are, the more shingles stand
 behind a signature, and the fewer sets share one for a common passage only.
 
 Sets joined by signatures form families. Passages that very many texts share
-can chain unrelated sets to one large family, which is then parted by its sets'
-rarest shingles: similar sets have one of these in common.
+can chain unrelated sets to one large family, so families are parted by their
+sets' rarest shingles: similar sets have one of these in common.
 
 Only sets that can have a partner at all get signatures: one with too many
 shingles that no other set has is set aside first. The sets of a family are
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from epiclime.config import fits_broadcast, reliable_checkpoint
 from epiclime.llm.blocks import compare_groups
-from epiclime.llm.common import slices, table, text_bytes
+from epiclime.llm.common import list_column, slices, table, text_bytes
 from epiclime.llm.components import connected_components
 from epiclime.llm.hashing import PLAIN_WORDS, mix, shingles, words
 
@@ -44,8 +44,9 @@ PROBED = 0.3
 SMALL = 64
 #: The pairs of a partition's quarters.
 FIRST, SECOND = np.triu_indices(4, 1)
-#: Families of more sets are parted by rare shingles.
-LARGE_FAMILY = 128
+#: Families of more sets are parted by rare shingles. Only pairs are left out, which one comparison settles:
+#: families grow with the table, so a higher limit would let the share of parted sets grow too.
+LARGE_FAMILY = 2
 #: Most shingles whose frequency is broadcast: those that make up more than this part of all.
 FREQUENT = 200_000
 #: Total number of shingles in a block of sets that one task compares.
@@ -199,7 +200,10 @@ def _families(near: DataFrame) -> DataFrame:
 
 
 def _part_by_rare_shingles(texts: DataFrame) -> DataFrame:
-    """``node`` and ``part`` for the sets of ``texts`` that share one of their rarest shingles with others."""
+    """``member`` and ``part`` for sets that share one of their rarest shingles with others of a family.
+
+    ``texts`` has each set's ``node`` and ``families``; a ``member`` is a hash of one of these and the node.
+    """
     counted = reliable_checkpoint(_per_text(texts, [], "shingle long", _count).groupBy("shingle").agg(F.count("*").alias("times")))
     total = counted.agg(F.sum("times")).first()[0] or 0
     # No more than FREQUENT shingles can each make up more than this part of the total.
@@ -210,9 +214,13 @@ def _part_by_rare_shingles(texts: DataFrame) -> DataFrame:
 
     def file(batch, hashes, counts):
         found, n = rarest(hashes, counts, *frequent.value)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.repeat(batch.column("node").to_numpy(), n))], names=["signature", "member"])
+        return pa.RecordBatch.from_arrays([batch.column("families"), batch.column("node"), list_column(found.view(np.int64), n, pa.int64())], names=["families", "node", "shingles"])
 
-    return _families(_sharing(_per_text(texts, ["node"], "signature long, member long", file))).toDF("node", "part")
+    filed = _per_text(texts, ["families", "node"], "families array<long>, node long, shingles array<long>", file)
+    filed = filed.select(F.explode("families").alias("component"), "node", "shingles").select("component", "node", F.explode("shingles").alias("shingle"))
+    # Each family is parted on its own, so that sets outside it can't chain its parts.
+    signed = filed.select(F.xxhash64("component", "shingle").alias("signature"), F.xxhash64("component", "node").alias("member"))
+    return _families(_sharing(signed)).toDF("member", "part")
 
 
 def near_duplicate_texts(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -241,10 +249,11 @@ def near_duplicate_texts(docs: DataFrame, key: str, text: str = "text") -> DataF
     large = members.groupBy("component").agg(F.count("*").alias("sets")).filter(F.col("sets") > LARGE_FAMILY).select("component", F.lit(True).alias("is_large"))
     members = reliable_checkpoint(members.join(large, "component", "left").select("node", "component", "is_large"))
     if not members.filter("is_large").isEmpty():
-        parts = _part_by_rare_shingles(texts_of(able.join(members.filter("is_large").select("node").distinct(), "node")))
+        parted = members.filter("is_large").groupBy("node").agg(F.collect_set("component").alias("families"))
+        parts = _part_by_rare_shingles(texts_of(able.join(parted, "node")))
         # A set of a large family that shares no rare shingle has no partner there.
-        members = members.join(parts, "node", "left").filter("is_large IS NULL OR part IS NOT NULL")
-        members = members.withColumn("component", F.when(F.col("is_large"), F.xxhash64("component", "part")).otherwise(F.col("component")))
+        members = members.withColumn("member", F.xxhash64("component", "node")).join(parts, "member", "left").filter("is_large IS NULL OR part IS NOT NULL")
+        members = members.withColumn("component", F.when(F.col("is_large"), F.col("part")).otherwise(F.col("component")))
     members = reliable_checkpoint(members.groupBy("node").agg(F.collect_set("component").alias("buckets")).join(able, "node"))
 
     sets = _per_text(texts_of(members), ["buckets", "node"], "buckets array<long>, node long, shingles array<long>", _carry)

@@ -333,6 +333,22 @@ def test_a_common_passage_adds_few_comparisons(spark, monkeypatch, large):
     assert compared[1] < 2 * compared[0]
 
 
+def test_parted_texts_grow_with_the_table_only(spark, monkeypatch):
+    parted = []
+
+    def watch(texts):
+        parted.append(texts.count())
+        return part(texts)
+
+    part = text_duplicates._part_by_rare_shingles
+    monkeypatch.setattr(text_duplicates, "_part_by_rare_shingles", watch)
+    body = " ".join(f"w{i}" for i in range(100))
+    for copies in (40, 200):
+        found = text_duplicates.near_duplicate_texts(documents(spark, [f"{body} end{i}" for i in range(copies)]), "doc_id").collect()
+        assert [r.component_id for r in found] == [0] * copies
+    assert parted == [40, 200]
+
+
 def test_rare_languages_are_learnt(spark):
     rng = random.Random(3)
     texts = [sentence(rng, ENGLISH, 20) for _ in range(2000)] + [sentence(rng, GERMAN, 20) for _ in range(5)]
