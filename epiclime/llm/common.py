@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,10 @@ def crc_remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
 
 
+#: Gives freed memory back to the system, where the C library can.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``max_bytes``.
 
@@ -36,6 +41,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 19) -> Iter
         yield batch.slice(start)
     # Workers live on after a task, and so would the memory that this batch's results took.
     pa.default_memory_pool().release_unused()
+    _trim(0)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -41,7 +41,9 @@ def _few_texts(whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _letter_vectors() -> list[np.ndarray]:
     """Letters' vectors for the first, second and third place of a run; row 0 is the gap between words."""
     plain = np.random.default_rng(7).integers(0, 2, (_LETTERS, DIMENSIONS), np.int8) * 2 - 1
-    return [np.roll(plain, place, axis=1) for place in range(3)]
+    # Three views of one array, which begins with the last two columns once more.
+    padded = np.concatenate([plain[:, -2:], plain], axis=1)
+    return [padded[:, 2 - place : 2 - place + DIMENSIONS] for place in range(3)]
 
 
 @lru_cache(maxsize=1)
@@ -49,7 +51,7 @@ def _letter_numbers() -> np.ndarray:
     """For each code point its letter's row, or 0 for anything but a letter."""
     points = np.arange(0x110000, dtype=np.int32)
     letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
-    return np.where(letter, 1 + points % (_LETTERS - 1), 0)
+    return np.where(letter, 1 + points % (_LETTERS - 1), 0).astype(np.int16)
 
 
 def text_vectors(texts: list[str | None]) -> np.ndarray:
@@ -66,14 +68,21 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     if run:
         runs, place = np.unique(np.concatenate(run), return_inverse=True)
         first, second, third = _letter_vectors()
-        weights = np.zeros((len(row), len(runs)), np.float32)
-        weights[np.repeat(np.arange(len(row)), [len(n) for _, n in row]), place] = np.concatenate([n for _, n in row])
+        order = np.argsort(place, kind="stable")
+        place, owner = place[order], np.repeat(np.arange(len(row)), [len(n) for _, n in row])[order]
+        weight = np.concatenate([n for _, n in row])[order]
         sums = np.zeros((len(row), DIMENSIONS), np.float32)
         for start in range(0, len(runs), _RUNS_AT_ONCE):
             some = runs[start : start + _RUNS_AT_ONCE]
-            bound = first[some // _LETTERS**2] * second[some // _LETTERS % _LETTERS] * third[some % _LETTERS]
-            sums += weights[:, start : start + _RUNS_AT_ONCE] @ bound.astype(np.float32)
-        out[[i for i, _ in row]] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+            bound = first[some // _LETTERS**2]
+            bound *= second[some // _LETTERS % _LETTERS]
+            bound *= third[some % _LETTERS]
+            here = slice(*np.searchsorted(place, [start, start + len(some)]))
+            weights = np.zeros((len(row), len(some)), np.float32)
+            weights[owner[here], place[here] - start] = weight[here]
+            sums += weights @ bound.astype(np.float32)
+        sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        out[[i for i, _ in row]] = sums
     return out
 
 

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -349,6 +350,18 @@ def test_parted_texts_grow_with_the_table_only(spark, monkeypatch):
     assert parted == [40, 200]
 
 
+def test_letters_take_little_memory_between_tasks():
+    language._letter_vectors.cache_clear()
+    language._letter_numbers.cache_clear()
+    tracemalloc.start()
+    try:
+        language.text_vectors(["some words"])
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 30 << 20
+
+
 def test_rare_languages_are_learnt(spark):
     rng = random.Random(3)
     texts = [sentence(rng, ENGLISH, 20) for _ in range(2000)] + [sentence(rng, GERMAN, 20) for _ in range(5)]
