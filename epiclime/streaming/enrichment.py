@@ -36,6 +36,8 @@ from epiclime.streaming.common import with_trigger, write_epoch
 from epiclime.streaming.generations import Generations, SeenMessages
 
 _KEYS = ["batch_id", *PROFILE_KEYS]
+# What the sums read of a message, and what tells copies apart.
+_SUMMED = [*MESSAGE_ID, "timestamp", *PROFILE_KEYS, *[src for _, src in WEATHER_MEANS]]
 
 
 def partial_sums(events: DataFrame, window_hours: int = 1) -> DataFrame:
@@ -135,7 +137,7 @@ class EnrichmentBatchWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         events = with_history(normalise_weather(self.seen.take(batch, epoch_id)), disease_countries(self.profile))
-        partials = partial_sums(distinct_messages(events), self.window_hours).persist()
+        partials = partial_sums(distinct_messages(events.select(*_SUMMED)), self.window_hours).persist()
         results = None
         try:
             if partials.isEmpty():

@@ -168,3 +168,29 @@ def test_fields_of_another_json_type_are_null(spark):
     for text, row in zip(expected, rows, strict=True):
         found = row and tuple(tuple(v) if isinstance(v, tuple) else v for v in row)
         assert repr(found) == repr(expected[text]), text
+
+
+def test_numbers_read_directly_keep_the_strict_rules(spark):
+    from epiclime.functions import decode_json
+
+    schema = T.StructType([T.StructField("rate", T.DoubleType()), T.StructField("n", T.IntegerType())])
+    expected = {
+        '{"rate":-0.0,"n":1}': (0.0, 1),
+        '{"rate":1,"rate":"x","n":1}': (None, 1),
+        '{"rate":"x","rate":1,"n":1}': (1.0, 1),
+        '{"rate":"-INF","n":2}': (None, 2),
+        '{"rate":1e999,"n":1.0}': (math.inf, None),
+        '{"rate":1,"n":2},"_corrupt_record":"x"': (1.0, 2),
+    }
+    rows = one_column(spark, list(expected), "string", lambda c: decode_json(c, schema))
+    assert [repr(tuple(r)) if r else None for r in rows] == [repr(v) for v in expected.values()]
+
+
+def test_the_time_of_a_message_is_parsed_once(spark, capsys):
+    from epiclime.operators.clean import normalise_disease, normalise_weather
+    from epiclime.schemas import ENVELOPE
+
+    messages = spark.createDataFrame([(None, b"{}", "t", 0, 0, datetime(2024, 1, 1), 0)], ENVELOPE)
+    for normalise in (normalise_weather, normalise_disease):
+        normalise(messages).explain()
+        assert capsys.readouterr().out.count("try_cast(") == 1
